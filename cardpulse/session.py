@@ -42,9 +42,10 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     Raises when the setting is missing: a machine-local temporary folder is
     not visible to other executors and would not survive losing one.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     return "/".join([base.rstrip("/"), "cardpulse", *parts])
