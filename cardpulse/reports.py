@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.config import DEFAULT_CONFIG, ReportConfig, resolve_range
-from cardpulse.plans import datasets, quality, transaction_reports as tx, user_reports as ur
+from cardpulse.plans import archive, datasets, estimates, quality, transaction_reports as tx, user_reports as ur
 from cardpulse.sources.tables import ParquetSource
 
 
@@ -224,3 +224,36 @@ def payment_cards_by_expiry_month(spark: SparkSession, folder: str) -> DataFrame
 
 def loyalty_cards_per_user(spark: SparkSession, folder: str) -> DataFrame:
     return quality.loyalty_cards_per_user(_source(spark, folder), _config())
+
+
+# Archive
+
+
+def archive_cutover_day(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.archive_cutover_day(_source(spark, folder).table("export_transactions"), _config())
+
+
+def transactions_with_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.transactions_with_archive(_source(spark, folder), _config())
+
+
+# Estimates
+
+
+def approx_active_users_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_active_users_by_month(clean_transactions(spark, folder))
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_daily_active_users(clean_transactions(spark, folder))
+
+
+def approx_distinct_fingerprints_by_issuer(spark: SparkSession, folder: str) -> DataFrame:
+    source = _source(spark, folder)
+    return estimates.approx_distinct_fingerprints_by_issuer(
+        source.table("payment_cards"), source.table("issuers"), _config()
+    )
+
+
+def approx_spend_quantiles_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_spend_quantiles_by_merchant(clean_transactions(spark, folder))
