@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.config import DEFAULT_CONFIG, ReportConfig, resolve_range
-from cardpulse.plans import archive, datasets, estimates, quality, transaction_reports as tx, user_reports as ur
+from cardpulse.plans import archive, datasets, estimates, jobs, quality, transaction_reports as tx, user_reports as ur
+from cardpulse.session import shared_dir
+from cardpulse.sources import extracts
+from cardpulse.sources.snapshots import SnapshotStore
 from cardpulse.sources.tables import ParquetSource
 
 
@@ -25,6 +28,11 @@ def _config() -> ReportConfig:
     return DEFAULT_CONFIG
 
 
+def _store(spark: SparkSession) -> SnapshotStore:
+    """Snapshots and extracts live under the cluster's shared folder."""
+    return SnapshotStore(spark, shared_dir(spark, "snapshots"))
+
+
 def _open_range(config: ReportConfig):
     """No bounds and no channel filter: the fallback dates, all channels."""
     return resolve_range(config, start=None, end=None, channels=())
@@ -257,3 +265,55 @@ def approx_distinct_fingerprints_by_issuer(spark: SparkSession, folder: str) ->
 
 def approx_spend_quantiles_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_spend_quantiles_by_merchant(clean_transactions(spark, folder))
+
+
+# Stored snapshots and whole jobs
+
+
+def user_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.user_stats_refresh(_source(spark, folder), _config(), _store(spark))
+
+
+def transaction_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.transaction_stats_refresh(_source(spark, folder), _config(), _store(spark))
+
+
+def user_stats_view(spark: SparkSession, folder: str) -> DataFrame:
+    config = _config()
+    return jobs.user_stats_view(_source(spark, folder), config, _store(spark), resolve_range(config))
+
+
+def transaction_stats_view(spark: SparkSession, folder: str) -> DataFrame:
+    config = _config()
+    return jobs.transaction_stats_view(_source(spark, folder), config, _store(spark), resolve_range(config))
+
+
+def snapshot_refresh_if_stale(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.snapshot_refresh_if_stale(_source(spark, folder), _config(), _store(spark))
+
+
+# Extracts
+
+
+def transaction_source_extract(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark)
+    snapshot = extracts.extract_transactions(_source(spark, folder), store)
+    return extracts.read_transaction_extract(store, snapshot)
+
+
+def account_source_extract(spark: SparkSession, folder: str) -> DataFrame:
+    snapshot = extracts.extract_account_tables(_source(spark, folder), _store(spark))
+    return extracts.extract_row_counts(snapshot, spark)
+
+
+# A caller-supplied statement: export rows per merchant slug and status.
+EXPORT_STATUS_SQL = """
+SELECT provider_slug, status, COUNT(*) AS row_count, SUM(spend_amount) AS spend_minor,
+       MIN(created_at) AS first_created_at, MAX(created_at) AS last_created_at
+FROM export_transactions
+GROUP BY provider_slug, status
+"""
+
+
+def source_query_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.run_source_query(spark, _source(spark, folder), EXPORT_STATUS_SQL, ["export_transactions"])
