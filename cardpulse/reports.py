@@ -18,6 +18,8 @@ from cardpulse.session import shared_dir
 from cardpulse.sources import extracts
 from cardpulse.sources.snapshots import SnapshotStore
 from cardpulse.sources.tables import ParquetSource
+from cardpulse.streaming import exports as exports_stream
+from cardpulse.streaming import signups as signups_stream
 
 
 def _source(spark: SparkSession, folder: str) -> ParquetSource:
@@ -317,3 +319,83 @@ GROUP BY provider_slug, status
 
 def source_query_extract(spark: SparkSession, folder: str) -> DataFrame:
     return extracts.run_source_query(spark, _source(spark, folder), EXPORT_STATUS_SQL, ["export_transactions"])
+
+
+# Streams: each reads the table's files as a stream until none are left,
+# keeping its sink and checkpoint under the shared folder so that a re-run
+# resumes rather than starts over.
+
+STREAM_LAYOUT = "v1"
+
+
+def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    base = shared_dir(spark, "streams", name, STREAM_LAYOUT, _source(spark, folder).source_id)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def _file_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return exports_stream.read_export_stream(spark, f"{folder}/{table}*.parquet", table)
+
+
+def streaming_clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    config = _config()
+    sink, checkpoint = _stream_dirs(spark, folder, "clean_transactions")
+    merged = exports_stream.clean_export_stream(
+        _file_stream(spark, folder, "export_transactions"), _source(spark, folder).table("users"), config
+    )
+    exports_stream.start_append(exports_stream.clean_rows(merged, config), sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def _keyed_stream(spark, folder, name, aggregated, keys, values) -> DataFrame:
+    result, checkpoint = _stream_dirs(spark, folder, name)
+    exports_stream.start_keyed_updates(aggregated, result, checkpoint).awaitTermination()
+    return exports_stream.read_keyed_results(spark, result, keys, values)
+
+
+def _merged_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return exports_stream.clean_export_stream(
+        _file_stream(spark, folder, "export_transactions"), _source(spark, folder).table("users"), _config()
+    )
+
+
+def streaming_transactions_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    counts = exports_stream.transactions_by_day_stream(_merged_exports(spark, folder), _config())
+    return _keyed_stream(
+        spark, folder, "transactions_by_day", counts, ["transaction_day", "merchant"], ["transaction_count"]
+    ).orderBy("merchant", "transaction_day")
+
+
+def streaming_active_users_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    counts = exports_stream.active_users_by_month_stream(
+        _file_stream(spark, folder, "export_transactions"), _source(spark, folder).table("users"), _config()
+    )
+    return _keyed_stream(
+        spark, folder, "active_users_by_month", counts, ["transaction_month", "merchant"], ["user_count"]
+    ).orderBy("merchant", "transaction_month")
+
+
+def streaming_daily_spend_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    config = _config()
+    totals = exports_stream.daily_spend_stream(_merged_exports(spark, folder), config)
+    latest = _keyed_stream(
+        spark, folder, "daily_spend_by_merchant", totals, ["transaction_day", "merchant"], ["spend_minor", "row_count"]
+    )
+    return exports_stream.with_daily_spend(latest, config).orderBy("merchant", "transaction_day")
+
+
+def streaming_spend_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    config = _config()
+    totals = exports_stream.spend_by_merchant_stream(_merged_exports(spark, folder), config)
+    latest = _keyed_stream(spark, folder, "spend_by_merchant", totals, ["merchant"], ["spend_minor", "row_count"])
+    return exports_stream.with_spend_labels(latest, config).orderBy("merchant")
+
+
+def streaming_user_signups_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    source = _source(spark, folder)
+    counts = signups_stream.signups_by_day_stream(
+        _file_stream(spark, folder, "users"), source.table("client_apps"), source.table("consents"), _config()
+    )
+    return _keyed_stream(
+        spark, folder, "user_signups_by_day", counts, ["channel", "creation_date"], ["user_count"]
+    ).orderBy("channel", "creation_date")
