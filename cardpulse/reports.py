@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.config import DEFAULT_CONFIG, ReportConfig, resolve_range
-from cardpulse.plans import archive, datasets, estimates, jobs, quality, transaction_reports as tx, user_reports as ur
+from cardpulse.plans import archive, datasets, estimates, groups, jobs, quality, transaction_reports as tx, user_reports as ur
 from cardpulse.session import shared_dir
 from cardpulse.sources import extracts
 from cardpulse.sources.snapshots import SnapshotStore
@@ -399,3 +399,17 @@ def streaming_user_signups_by_day(spark: SparkSession, folder: str) -> DataFrame
     return _keyed_stream(
         spark, folder, "user_signups_by_day", counts, ["channel", "creation_date"], ["user_count"]
     ).orderBy("channel", "creation_date")
+
+
+# Account groups
+
+
+def card_sharing_user_groups(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return groups.card_sharing_user_groups(_source(spark, folder))
+
+
+def identity_user_groups(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    source = _source(spark, folder)
+    return groups.identity_user_groups(source.table("users"), datasets.clean_transactions(source, _config()))
