@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.config import DEFAULT_CONFIG, ReportConfig, resolve_range
-from cardpulse.plans import archive, datasets, estimates, groups, jobs, quality, transaction_reports as tx, user_reports as ur
+from cardpulse.plans import archive, datasets, estimates, groups, incremental, jobs, quality, transaction_reports as tx, user_reports as ur
 from cardpulse.session import shared_dir
 from cardpulse.sources import extracts
 from cardpulse.sources.snapshots import SnapshotStore
@@ -413,3 +413,15 @@ def identity_user_groups(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
     source = _source(spark, folder)
     return groups.identity_user_groups(source.table("users"), datasets.clean_transactions(source, _config()))
+
+
+# Stored tables kept current by merging
+
+
+def clean_transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    result = incremental.clean_transactions_upsert(_source(spark, folder), _config(), _store(spark))
+    return incremental.stored_clean_transactions(result.table)
+
+
+def user_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.user_summary_merge(_source(spark, folder), _config(), _store(spark)).table
