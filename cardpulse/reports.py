@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.config import DEFAULT_CONFIG, ReportConfig, resolve_range
-from cardpulse.plans import archive, datasets, estimates, groups, incremental, jobs, quality, transaction_reports as tx, user_reports as ur
+from cardpulse.plans import archive, datasets, estimates, forecast, groups, incremental, jobs, lapse, quality, transaction_reports as tx, user_reports as ur
 from cardpulse.session import shared_dir
 from cardpulse.sources import extracts
 from cardpulse.sources.snapshots import SnapshotStore
@@ -425,3 +425,15 @@ def clean_transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.user_summary_merge(_source(spark, folder), _config(), _store(spark)).table
+
+
+# Forecasts and risk scores
+
+
+def merchant_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    config = _config()
+    return forecast.merchant_volume_forecast(clean_transactions(spark, folder), config)
+
+
+def user_lapse_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return lapse.user_lapse_risk(clean_transactions(spark, folder), _config().as_of)
