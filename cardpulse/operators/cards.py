@@ -1,9 +1,9 @@
 """Card-level building blocks: unexpired cards, holders and link states.
 
 Cards are tied to users through many-to-many wallet tables. To keep the
-joins cheap at scale, wallets are first reduced to distinct (card, user)
-pairs and resolved against users (a shuffle on the user id, where every key
-is non-NULL), and only then joined to the cards on the card id. Joining
+joins cheap at scale, wallet rows are first resolved against users (a
+shuffle on the user id, where every key is non-NULL), and only then joined
+to the cards on the card id. Joining
 cards to wallets first would carry the NULL user of every holderless card
 into one hot partition of the user join.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.config import ReportConfig
-from cardpulse.functions import month_start
+from cardpulse.functions import is_tester, month_start
 from cardpulse.operators.users import with_channel
 
 
@@ -37,15 +37,15 @@ def unexpired_cards(payment_cards: DataFrame, config: ReportConfig, as_of: dt.da
 
 
 def holders(wallets: DataFrame, users: DataFrame, client_apps: DataFrame, config: ReportConfig) -> DataFrame:
-    """Distinct (card, holder) rows of a wallet table, resolved against users.
+    """Wallet rows resolved against users: one row per wallet row.
 
     Columns: ``card_id``, ``holder_user_id`` (NULL when the wallet's user is
     not in users), ``channel`` (the holder's app name, only for the partner
-    or direct channel) and ``email``. Repeated wallet rows collapse.
+    or direct channel) and ``email``. Repeated wallet rows are not merged
+    here: the summaries count distinct cards or fingerprints, so copies
+    cannot change them, and merging would cost a shuffle of every wallet row.
     """
-    pairs = wallets.select(
-        F.col(_card_column(wallets)).alias("card_id"), F.col("user_id").alias("wallet_user_id")
-    ).distinct()
+    pairs = wallets.select(F.col(_card_column(wallets)).alias("card_id"), F.col("user_id").alias("wallet_user_id"))
     people = with_channel(users.select("id", "client_id", "email"), client_apps, config.channels).select(
         F.col("id").alias("holder_user_id"), "channel", "email"
     )
@@ -66,8 +66,6 @@ def with_holders(cards: DataFrame, card_holders: DataFrame, config: ReportConfig
     Rows whose holder is a tester are dropped afterwards, so a card held only
     by testers vanishes while one shared with a real user stays.
     """
-    from cardpulse.functions import is_tester
-
     joined = cards.join(card_holders, cards["id"] == card_holders["card_id"], "left").drop("card_id")
     return joined.filter(~is_tester("email", config.tester_patterns))
 

@@ -1,7 +1,11 @@
 """Join helpers that keep large joins shuffled and small ones broadcast.
 
-A side is broadcast only after a bounded count proves it small; beyond the
-bound the join falls back to a shuffle, where adaptive execution splits any
+Dimension tables of a handful of rows (client apps, issuers, schemes) are
+left to Spark, which broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``. A filtered slice of a large table,
+such as the tester ids, carries the size estimate of the whole table, so it
+is broadcast only after a bounded count proves it small; beyond the bound
+the join falls back to a shuffle, where adaptive execution splits any
 skewed key.
 """
 
@@ -10,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bounds under which a side is broadcast. Dimension tables (client apps,
-# issuers, schemes) hold a handful of rows; tester ids are a small slice of
+# Row bounds under which a side is broadcast: tester ids are a small slice of
 # the users table but grow with it.
 DIMENSION_MAX_ROWS = 100_000
 KEY_SET_MAX_ROWS = 2_000_000

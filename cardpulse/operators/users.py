@@ -36,7 +36,8 @@ def with_channel(users: DataFrame, client_apps: DataFrame, names=None) -> DataFr
     apps = client_apps.select("client_id", F.col("name").alias("channel"))
     if names is not None:
         apps = apps.filter(F.col("channel").isin(list(names)))
-    return users.join(broadcast_if_small(apps), "client_id", "left")
+    # A dimension of a handful of rows: Spark broadcasts it by its file size.
+    return users.join(apps, "client_id", "left")
 
 
 def consenting_user_ids(consents: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ from cardpulse.config import ReportConfig
 from cardpulse.functions import created_before, day_of, is_tester
 from cardpulse.operators import cards as card_ops
 from cardpulse.operators import transactions as txn_ops
-from cardpulse.operators.joins import broadcast_if_small
 from cardpulse.operators.users import tester_ids, user_identities
 from cardpulse.sources.tables import Source
 
@@ -53,21 +52,15 @@ def user_summary(source: Source, config: ReportConfig) -> DataFrame:
     )
 
 
-def payment_card_holders(source: Source, config: ReportConfig) -> DataFrame:
-    """Qualifying payment cards with each non-tester holder and channel.
-
-    Status 1, expiry month starting after ``as_of``, created before
-    ``as_of``. One row per distinct (card, holder); a card with no wallet
-    row, or held by users unknown to the users table, has a NULL holder.
-    """
+def _payment_card_rows(source: Source, config: ReportConfig) -> DataFrame:
+    """Qualifying payment cards once per wallet row, tester holders dropped."""
     cards = card_ops.unexpired_cards(source.table("payment_cards"), config).filter(
         created_before("created", config.as_of)
     )
-    issuers = broadcast_if_small(source.table("issuers").select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer")))
+    issuers = source.table("issuers").select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer"))
     cards = cards.join(issuers, cards["payment_card_id"] == issuers["issuer_id"], "left")
     held = card_ops.holders(source.table("payment_wallets"), source.table("users"), source.table("client_apps"), config)
-    rows = card_ops.with_holders(cards, held, config)
-    return rows.select(
+    return card_ops.with_holders(cards, held, config).select(
         F.col("id").alias("card_id"),
         "fingerprint",
         "issuer",
@@ -77,17 +70,27 @@ def payment_card_holders(source: Source, config: ReportConfig) -> DataFrame:
     )
 
 
+def payment_card_holders(source: Source, config: ReportConfig) -> DataFrame:
+    """Qualifying payment cards with each non-tester holder and channel, one row per (card, holder).
+
+    Status 1, expiry month starting after ``as_of``, created before
+    ``as_of``. A card with no wallet row, or held by users unknown to the
+    users table, has a NULL holder.
+    """
+    return _payment_card_rows(source, config).distinct()
+
+
 def payment_card_summary(source: Source, config: ReportConfig) -> DataFrame:
     """Daily count of distinct card fingerprints per issuer and holder channel."""
     return (
-        payment_card_holders(source, config)
+        _payment_card_rows(source, config)
         .groupBy("creation_date", "issuer", "channel")
         .agg(F.count_distinct("fingerprint").alias("card_count"))
     )
 
 
 def _reported_loyalty_cards(source: Source, config: ReportConfig) -> DataFrame:
-    schemes = broadcast_if_small(
+    schemes = (
         source.table("schemes")
         .filter(F.col("company").isin(list(config.companies)))
         .select(F.col("id").alias("scheme_key"), F.col("company").alias("merchant"))
@@ -108,7 +111,7 @@ def loyalty_card_holders(source: Source, config: ReportConfig) -> DataFrame:
         (F.col("status") == F.lit(config.active_card_status)).alias("active"),
         "holder_user_id",
         "channel",
-    )
+    ).distinct()
 
 
 def loyalty_card_summary(source: Source, config: ReportConfig) -> DataFrame:

@@ -72,7 +72,7 @@ def approx_daily_active_users(clean: DataFrame) -> DataFrame:
 def approx_distinct_fingerprints_by_issuer(payment_cards: DataFrame, issuers: DataFrame, config: ReportConfig) -> DataFrame:
     """Estimated distinct active, unexpired card fingerprints per issuer (NULL for unknown)."""
     cards = unexpired_cards(payment_cards, config)
-    names = broadcast_if_small(issuers.select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer")))
+    names = issuers.select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer"))
     rows = cards.join(names, cards["payment_card_id"] == names["issuer_id"], "left").select("issuer", "fingerprint")
     return estimate_distinct(rows, ["issuer"], "fingerprint", "card_count").orderBy("issuer")
 

@@ -17,7 +17,6 @@ from cardpulse.config import ReportConfig
 from cardpulse.functions import day_of, is_tester, midnight, not_equal_null_safe
 from cardpulse.operators import cards as card_ops
 from cardpulse.operators import users as user_ops
-from cardpulse.operators.joins import broadcast_if_small
 from cardpulse.operators.transactions import qualifying_exports
 from cardpulse.schemas import TRANSACTION_IDENTITY, schema
 from cardpulse.sources.tables import Source
@@ -188,9 +187,7 @@ def unexpired_payment_cards(source: Source, config: ReportConfig) -> DataFrame:
 
 
 def _issuer_names(source: Source) -> DataFrame:
-    return broadcast_if_small(
-        source.table("issuers").select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer"))
-    )
+    return source.table("issuers").select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer"))
 
 
 def payment_cards_by_expiry_month(source: Source, config: ReportConfig) -> DataFrame:
@@ -211,7 +208,7 @@ def payment_cards_by_expiry_month(source: Source, config: ReportConfig) -> DataF
 
 def loyalty_cards_per_user(source: Source, config: ReportConfig) -> DataFrame:
     """How many users hold each number of distinct loyalty cards of the reported merchants."""
-    schemes = broadcast_if_small(
+    schemes = (
         source.table("schemes").filter(F.col("company").isin(list(config.companies))).select(F.col("id").alias("scheme_id"))
     )
     cards = source.table("loyalty_cards").select(F.col("id").alias("scheme_account_id"), "scheme_id").join(

@@ -51,12 +51,20 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
+# Paths whose Parquet schema was already checked against the declaration in
+# this process: later reads pass the declared schema and skip inference.
+_CHECKED_PATHS: set[tuple[str, str]] = set()
+
+
 class ParquetSource:
     """Source tables stored as Parquet under one folder.
 
     ``layout`` maps a table name to its path inside ``folder``; the default
     reads ``<folder>/<table>.parquet``. Extract folders written by
     :mod:`cardpulse.sources.extracts` use ``layout="{table}"``.
+
+    The first read of a path infers its schema and checks it against the
+    declaration; later reads in the same process pass the declared schema.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: str = "{table}.parquet"):
@@ -71,7 +79,13 @@ class ParquetSource:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = conform(self.spark.read.parquet(self.path(name)), name)
+            path = self.path(name)
+            if (path, name) in _CHECKED_PATHS:
+                df = self.spark.read.schema(schemas.schema(name)).parquet(path)
+            else:
+                df = conform(self.spark.read.parquet(path), name)
+                _CHECKED_PATHS.add((path, name))
+            self._cache[name] = df
         return self._cache[name]
 
 
