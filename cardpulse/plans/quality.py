@@ -121,12 +121,15 @@ def late_transaction_arrivals(source: Source, lateness_days: int = 7) -> DataFra
 
 
 def exclusion_reasons(source: Source, config: ReportConfig) -> DataFrame:
-    """Every export row with the first rule that excludes it, or ``kept``.
-
-    Rows that pass the merchant, status and spend rules are merged on the
-    nine identity columns; of each group one row survives and the others
-    are ``duplicate``. The duplicate rows are re-emitted from the group
-    count, so no group is ever gathered into one task.
+    """Export rows with the first rule that excludes them, or ``kept``.
+
+    One row per rejected export row (``excluded_rows`` 1), and one row per
+    group of exact copies that pass the merchant, status and spend rules:
+    the group's surviving row takes the later rules (``auth_feed``,
+    ``tester`` or ``kept``) and, when the group has copies, a second row
+    with reason ``duplicate`` carries their number in ``excluded_rows``.
+    Copies are counted, never re-emitted, so a group holding a third of all
+    rows stays one row.
     """
     exports = source.table("export_transactions")
     slug_ok = F.col("provider_slug").isin(list(config.slugs))
@@ -138,7 +141,9 @@ def exclusion_reasons(source: Source, config: ReportConfig) -> DataFrame:
         .when(~F.coalesce(spend_ok, F.lit(False)), F.lit("spend"))
     )
     columns = [f.name for f in schema("export_transactions").fields]
-    rejected = exports.select(*columns, early.alias("reason")).filter(F.col("reason").isNotNull())
+    rejected = exports.select(*columns, early.alias("reason"), F.lit(1).cast("bigint").alias("excluded_rows")).filter(
+        F.col("reason").isNotNull()
+    )
 
     groups = qualifying_exports(exports, config).groupBy(*TRANSACTION_IDENTITY).agg(
         F.count(F.lit(1)).alias("_copies"), F.first("status").alias("status")
@@ -150,10 +155,9 @@ def exclusion_reasons(source: Source, config: ReportConfig) -> DataFrame:
         .when(F.col("_tester").isNotNull(), F.lit("tester"))
         .otherwise(F.lit("kept"))
     )
-    survivor_rows = survivors.select(*columns, late.alias("reason"))
-    duplicate_rows = (
-        groups.filter(F.col("_copies") > 1)
-        .select(*columns, F.explode(F.array_repeat(F.lit("duplicate"), (F.col("_copies") - 1).cast("int"))).alias("reason"))
+    survivor_rows = survivors.select(*columns, late.alias("reason"), F.lit(1).cast("bigint").alias("excluded_rows"))
+    duplicate_rows = groups.filter(F.col("_copies") > 1).select(
+        *columns, F.lit("duplicate").alias("reason"), (F.col("_copies") - 1).cast("bigint").alias("excluded_rows")
     )
     return rejected.unionByName(survivor_rows).unionByName(duplicate_rows)
 
@@ -161,15 +165,19 @@ def exclusion_reasons(source: Source, config: ReportConfig) -> DataFrame:
 def transaction_exclusion_audit(source: Source, config: ReportConfig, quarantine_path: str | None = None) -> DataFrame:
     """Export rows counted by the first rule that excludes them, plus those kept.
 
-    With ``quarantine_path`` the excluded rows are also written there with
-    their reason, partitioned by reason.
+    With ``quarantine_path`` the excluded rows are also written there,
+    partitioned by reason (copies as one row with their number).
     """
     reasons = exclusion_reasons(source, config)
     if quarantine_path is not None:
-        reasons.filter(F.col("reason") != "kept").write.mode("overwrite").partitionBy("reason").parquet(
+        reasons.filter(F.col("reason") != "kept").write.mode("errorifexists").partitionBy("reason").parquet(
             quarantine_path
         )
-    return reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("row_count")).orderBy("reason")
+    return (
+        reasons.groupBy("reason")
+        .agg(F.sum("excluded_rows").cast("bigint").alias("row_count"))
+        .orderBy("reason")
+    )
 
 
 def loyalty_card_link_states(source: Source) -> DataFrame:
