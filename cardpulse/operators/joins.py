@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bounds under which a side is broadcast: tester ids are a small slice of
-# the users table but grow with it.
-DIMENSION_MAX_ROWS = 100_000
+# Row bound under which a key set is broadcast: tester ids are a small slice
+# of the users table but grow with it. Two million long keys make a hash
+# relation of a few tens of megabytes.
 KEY_SET_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = KEY_SET_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it provably has at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so it stops early on a

@@ -27,6 +27,13 @@ def tester_ids(users: DataFrame, config: ReportConfig) -> DataFrame:
     return broadcast_if_small(ids, KEY_SET_MAX_ROWS)
 
 
+def source_tester_ids(source, config: ReportConfig) -> DataFrame:
+    """:func:`tester_ids` of a source's users, checked once per source when it can remember it."""
+    if hasattr(source, "memo"):
+        return source.memo(("tester_ids", config.tester_patterns), lambda: tester_ids(source.table("users"), config))
+    return tester_ids(source.table("users"), config)
+
+
 def with_channel(users: DataFrame, client_apps: DataFrame, names=None) -> DataFrame:
     """Add ``channel``: the name of the user's client app, NULL when unknown.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.config import ReportConfig
 from cardpulse.operators import transactions as txn_ops
-from cardpulse.operators.users import tester_ids
+from cardpulse.operators.users import source_tester_ids
 from cardpulse.sources.tables import Source
 
 
@@ -38,5 +38,5 @@ def transactions_with_archive(source: Source, config: ReportConfig) -> DataFrame
     )
     archive_part = txn_ops.merge_copies(archive)
     both = live_part.unionByName(archive_part)
-    kept = txn_ops.without_testers(txn_ops.drop_feed(both, config), tester_ids(source.table("users"), config))
+    kept = txn_ops.without_testers(txn_ops.drop_feed(both, config), source_tester_ids(source, config))
     return txn_ops.clean_columns(kept, config)

@@ -20,20 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.config import ReportConfig
-from cardpulse.functions import created_before, day_of, is_tester
+from cardpulse.functions import created_before, day_of
 from cardpulse.operators import cards as card_ops
 from cardpulse.operators import transactions as txn_ops
-from cardpulse.operators.users import tester_ids, user_identities
+from cardpulse.operators.users import source_tester_ids, user_identities
 from cardpulse.sources.tables import Source
 
-SUMMARY_SCHEMAS = {
-    "user_summary": "creation_date DATE, channel STRING, consented BOOLEAN, user_count BIGINT",
-    "payment_card_summary": "creation_date DATE, issuer STRING, channel STRING, card_count BIGINT",
-    "loyalty_card_summary": (
-        "creation_date DATE, merchant STRING, linked BOOLEAN, active BOOLEAN, channel STRING, card_count BIGINT"
-    ),
-}
-
 
 def user_summary(source: Source, config: ReportConfig) -> DataFrame:
     """Daily count of distinct non-tester identities per channel and consent state.
@@ -140,8 +132,8 @@ def active_linked_card_slice(loyalty_summary: DataFrame) -> DataFrame:
     return loyalty_summary.filter(F.col("linked") & F.col("active")).orderBy("merchant", "creation_date", "channel")
 
 
-def clean_transactions_from(exports: DataFrame, users: DataFrame, config: ReportConfig) -> DataFrame:
-    """Clean transactions from an export table and the users table.
+def clean_transactions_from(exports: DataFrame, testers: DataFrame, config: ReportConfig) -> DataFrame:
+    """Clean transactions from an export table and the tester ids.
 
     Filter (merchant slug, exported status, positive spend), merge exact
     copies on the nine identity columns, drop AUTH feeds (NULL stays), drop
@@ -149,14 +141,11 @@ def clean_transactions_from(exports: DataFrame, users: DataFrame, config: Report
     company names and convert pence to pounds.
     """
     merged = txn_ops.merge_copies(txn_ops.qualifying_exports(exports, config))
-    kept = txn_ops.without_testers(txn_ops.drop_feed(merged, config), tester_ids(users, config))
+    kept = txn_ops.without_testers(txn_ops.drop_feed(merged, config), testers)
     return txn_ops.clean_columns(kept, config)
 
 
 def clean_transactions(source: Source, config: ReportConfig) -> DataFrame:
     """Exported, positive, non-AUTH transactions of the reported merchants, without testers."""
-    return clean_transactions_from(source.table("export_transactions"), source.table("users"), config)
-
+    return clean_transactions_from(source.table("export_transactions"), source_tester_ids(source, config), config)
 
-def tester_flag(users: DataFrame, config: ReportConfig) -> DataFrame:
-    return users.select(F.col("id").alias("user_id"), is_tester("email", config.tester_patterns).alias("is_tester"))

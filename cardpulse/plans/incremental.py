@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.config import ReportConfig
 from cardpulse.operators import transactions as txn_ops
-from cardpulse.operators.users import tester_ids
+from cardpulse.operators.users import source_tester_ids
 from cardpulse.plans import datasets
 from cardpulse.schemas import CLEAN_TRANSACTION_DDL, TRANSACTION_IDENTITY, struct
 from cardpulse.sources.snapshots import SnapshotStore
@@ -46,7 +46,7 @@ def _same(left: DataFrame, right: DataFrame, columns) -> F.Column:
 def clean_rows_with_identity(source: Source, config: ReportConfig) -> DataFrame:
     """Clean transactions that keep their nine identity columns, one row per identity."""
     merged = txn_ops.merge_copies(txn_ops.qualifying_exports(source.table("export_transactions"), config))
-    kept = txn_ops.without_testers(txn_ops.drop_feed(merged, config), tester_ids(source.table("users"), config))
+    kept = txn_ops.without_testers(txn_ops.drop_feed(merged, config), source_tester_ids(source, config))
     return kept.select(
         *TRANSACTION_IDENTITY,
         txn_ops.merchant_name("provider_slug", config).alias("merchant"),

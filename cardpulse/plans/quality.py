@@ -148,7 +148,7 @@ def exclusion_reasons(source: Source, config: ReportConfig) -> DataFrame:
     groups = qualifying_exports(exports, config).groupBy(*TRANSACTION_IDENTITY).agg(
         F.count(F.lit(1)).alias("_copies"), F.first("status").alias("status")
     )
-    testers = user_ops.tester_ids(source.table("users"), config).withColumn("_tester", F.lit(True))
+    testers = user_ops.source_tester_ids(source, config).withColumn("_tester", F.lit(True))
     survivors = groups.join(testers, "user_id", "left")
     late = (
         F.when(~not_equal_null_safe("feed_type", config.dropped_feed_type), F.lit("auth_feed"))

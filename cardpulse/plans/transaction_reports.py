@@ -8,8 +8,6 @@ transactions collapses to one row per group before it is shuffled.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -306,6 +304,3 @@ def signup_cohort_activity(clean: DataFrame, users: DataFrame) -> DataFrame:
         .orderBy("cohort_month", "activity_month")
     )
 
-
-def default_day(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))

@@ -73,6 +73,13 @@ class ParquetSource:
         self.layout = layout
         self.source_id = "parquet-" + hashlib.sha1(f"{self.folder}|{layout}".encode()).hexdigest()[:12]
         self._cache: dict[str, DataFrame] = {}
+        self._memo: dict = {}
+
+    def memo(self, key, build):
+        """A value derived from the tables, built once per source (tables are read-only)."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{self.layout.format(table=table)}"
