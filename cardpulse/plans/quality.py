@@ -230,3 +230,45 @@ def loyalty_cards_per_user(source: Source, config: ReportConfig) -> DataFrame:
     )
     per_user = held.join(people, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("card_count"))
     return per_user.groupBy("card_count").agg(F.count(F.lit(1)).alias("user_count")).orderBy("card_count")
+
+
+def payment_card_link_coverage(source: Source, config: ReportConfig) -> DataFrame:
+    """Per issuer: active, unexpired payment cards, and how many are linked to a loyalty card.
+
+    A card counts as linked when it has at least one link row with an active
+    link to a loyalty card of the reported merchants. Cards are those of the
+    payment card summary's rules (status 1, expiry month after ``as_of``,
+    created before ``as_of``), counted per card account; an unknown issuer
+    is NULL.
+    """
+    schemes = source.table("schemes").filter(F.col("company").isin(list(config.companies))).select(
+        F.col("id").alias("scheme_id")
+    )
+    reported = (
+        source.table("loyalty_cards")
+        .join(schemes, "scheme_id", "left_semi")
+        .select(F.col("id").alias("scheme_account_id"))
+    )
+    linked = (
+        source.table("card_links")
+        .filter(F.col("active_link"))
+        .join(reported, "scheme_account_id", "left_semi")
+        .groupBy(F.col("payment_card_account_id").alias("card_id"))
+        .agg(F.lit(True).alias("linked"))
+    )
+    cards = card_ops.unexpired_cards(source.table("payment_cards"), config).filter(
+        F.col("created") < midnight(config.as_of)
+    )
+    issuers = _issuer_names(source)
+    rows = cards.join(issuers, cards["payment_card_id"] == issuers["issuer_id"], "left").join(
+        linked, F.col("id") == linked["card_id"], "left"
+    )
+    return (
+        rows.groupBy("issuer")
+        .agg(
+            F.count(F.lit(1)).alias("card_count"),
+            F.count(F.when(F.col("linked"), F.lit(1))).alias("linked_count"),
+        )
+        .withColumn("share", F.col("linked_count") / F.col("card_count"))
+        .orderBy("issuer")
+    )

@@ -447,3 +447,7 @@ def merchant_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_lapse_risk(spark: SparkSession, folder: str) -> DataFrame:
     return lapse.user_lapse_risk(clean_transactions(spark, folder), _config().as_of)
+
+
+def payment_card_link_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.payment_card_link_coverage(_source(spark, folder), _config())
