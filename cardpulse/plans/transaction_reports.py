@@ -304,3 +304,40 @@ def signup_cohort_activity(clean: DataFrame, users: DataFrame) -> DataFrame:
         .orderBy("cohort_month", "activity_month")
     )
 
+
+
+def merchant_retention_by_cohort(clean: DataFrame) -> DataFrame:
+    """Per merchant and first-purchase month: users active again in each later month.
+
+    A user's cohort at a merchant is the month of their first clean
+    transaction there. For every later month with activity, ``active_users``
+    counts the cohort's users with a clean transaction at that merchant in
+    that month, and ``retention`` divides it by the cohort's size. Months are
+    first reduced to distinct (merchant, user, month), so a heavy user is a
+    handful of rows before any shuffle.
+    """
+    months = (
+        clean.filter(F.col("user_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .select("merchant", "user_id", month_of("transaction_date").alias("activity_month"))
+        .distinct()
+    )
+    firsts = months.groupBy("merchant", "user_id").agg(F.min("activity_month").alias("cohort_month"))
+    sizes = firsts.groupBy("merchant", "cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    later = (
+        months.join(firsts, ["merchant", "user_id"])
+        .filter(F.col("activity_month") > F.col("cohort_month"))
+        .groupBy("merchant", "cohort_month", "activity_month")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    return (
+        later.join(sizes, ["merchant", "cohort_month"])
+        .select(
+            "merchant",
+            "cohort_month",
+            "activity_month",
+            "cohort_size",
+            "active_users",
+            (F.col("active_users") / F.col("cohort_size")).alias("retention"),
+        )
+        .orderBy("merchant", "cohort_month", "activity_month")
+    )

@@ -451,3 +451,7 @@ def user_lapse_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_card_link_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.payment_card_link_coverage(_source(spark, folder), _config())
+
+
+def merchant_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.merchant_retention_by_cohort(clean_transactions(spark, folder))
