@@ -62,7 +62,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     current = _normalise(edges).checkpoint()
     for _ in range(max_rounds):
         stepped = _normalise(_small_star(_large_star(current))).checkpoint()
-        unchanged = stepped.count() == current.count() and stepped.join(current, ["a", "b"], "left_anti").isEmpty()
+        # Both edge lists are sets: they are equal when no edge is in only one of them.
+        difference = (
+            stepped.withColumn("_new", F.lit(True))
+            .join(current.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
+            .filter(F.col("_new").isNull() | F.col("_old").isNull())
+        )
+        unchanged = difference.isEmpty()
         current = stepped
         if unchanged:
             labels = _both_ways(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))

@@ -49,8 +49,12 @@ def reference_sql(name: str, config: ReportConfig = DEFAULT_CONFIG, rng: ReportR
     body = _body(name)
     if deps:
         ctes = ",\n".join(f"{dep} AS (\n{_body(dep)}\n)" for dep in deps)
-        if re.match(r"(?is)^with\s", body):
-            body = f"WITH {ctes},\n{body[4:].lstrip()}"
+        recursive = re.match(r"(?is)^with\s+recursive\s", body)
+        plain = re.match(r"(?is)^with\s", body)
+        if recursive:
+            body = f"WITH RECURSIVE {ctes},\n{body[recursive.end():].lstrip()}"
+        elif plain:
+            body = f"WITH {ctes},\n{body[plain.end():].lstrip()}"
         else:
             body = f"WITH {ctes}\n{body}"
     return Template(body).safe_substitute(
