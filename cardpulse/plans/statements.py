@@ -41,8 +41,8 @@ def _body(name: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
-def reference_sql(name: str, config: ReportConfig = DEFAULT_CONFIG, rng: ReportRange | None = None) -> str:
-    """The statement for report ``name``, with its building blocks inlined."""
+def report_sql(name: str, config: ReportConfig = DEFAULT_CONFIG, rng: ReportRange | None = None) -> str:
+    """The SQL statement of report ``name``, with its building blocks inlined."""
     rng = rng or resolve_range(config)
     deps: list[str] = []
     _dependencies(name, deps)

@@ -8,6 +8,8 @@ executor loses nothing.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
@@ -27,6 +29,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def sized_conf(
+    shuffle_bytes: int,
+    total_cores: int,
+    target_partition_bytes: int = 128 * 1024 * 1024,
+    max_partitions: int = 100_000,
+) -> dict[str, str]:
+    """Shuffle and scan settings for a job that shuffles about ``shuffle_bytes``.
+
+    Enough shuffle partitions for ``target_partition_bytes`` each (and at
+    least two per core), so every partition fits in an executor's memory;
+    adaptive execution then merges partitions that turn out small and splits
+    skewed ones. Scans read splits of the same size.
+    """
+    partitions = min(max(2 * total_cores, math.ceil(shuffle_bytes / target_partition_bytes)), max_partitions)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(
     app_name: str = "cardpulse",
     master: str | None = None,

@@ -6,7 +6,7 @@ import pytest
 
 from cardpulse import reports
 from cardpulse.config import DEFAULT_CONFIG
-from cardpulse.plans.reference_sql import reference_sql
+from cardpulse.plans.statements import report_sql
 from tests.conftest import data_folder
 from tests.helpers import duck_over
 
@@ -24,7 +24,7 @@ def _within(estimate, exact, tolerance=0.05):
 
 def test_monthly_and_daily_distinct_users(spark, folder):
     duck = duck_over(folder)
-    clean = reference_sql("clean_transactions")
+    clean = report_sql("clean_transactions")
     exact_month = {
         (m, merchant): n
         for m, merchant, n in duck.execute(
