@@ -12,7 +12,7 @@ import datetime as dt
 import pytest
 
 from cardpulse.config import Merchant, ReportConfig, resolve_range
-from cardpulse.plans import datasets
+from cardpulse.plans import archive, datasets
 from cardpulse.plans import transaction_reports as tx
 from cardpulse.plans import user_reports as ur
 from cardpulse.schemas import schema
@@ -91,6 +91,10 @@ def source(spark):
     def txn(id_, tid, feed, when, slug, amount, user, status="EXPORTED"):
         return (id_, tid, feed, when, when, slug, amount, f"L{id_}", user, status)
 
+    archive = [
+        (101, "t1", "SETTLED", ts(5, 31, 12), ts(5, 30, 23), "alpha-card", 1000, "L1", 1, "EXPORTED"),
+        (102, "t1", "SETTLED", ts(5, 31, 12), ts(5, 31, 6), "alpha-card", 1000, "L1", 1, "EXPORTED"),
+    ]
     exports = [
         txn(1, "t1", "SETTLED", ts(5, 31, 12), "alpha-card", 1000, 1),
         txn(1, "t1", "SETTLED", ts(5, 31, 12), "alpha-card", 1000, 1),
@@ -118,6 +122,7 @@ def source(spark):
         "card_links": card_links,
         "loyalty_wallets": loyalty_wallets,
         "export_transactions": exports,
+        "export_archive": archive,
     }
     return DataFrameSource({name: spark.createDataFrame(data, schema(name)) for name, data in rows.items()})
 
@@ -213,3 +218,11 @@ def test_clean_transactions_and_reports(source):
         tx.active_users_by_month(clean, OPEN).collect(),
         [(d(5, 1), "Alpha", 1), (d(6, 1), "Alpha", 0), (d(6, 1), "Beta", 2)],
     )
+
+
+def test_archive_stitching(source):
+    cutover = archive.archive_cutover_day(source.table("export_transactions"), CONFIG).collect()
+    assert cutover == [(d(5, 31),)]
+    stitched = archive.transactions_with_archive(source, CONFIG)
+    # Archive row 101 was created before the cut-over day; 102 on that day, so it is lost.
+    assert sorted(r.id for r in stitched.collect()) == [1, 2, 3, 8, 9, 101]
