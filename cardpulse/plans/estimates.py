@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.config import ReportConfig
-from cardpulse.functions import day_of, month_of
+from cardpulse.functions import between_midnights, day_of, month_of
 from cardpulse.operators.cards import unexpired_cards
 from cardpulse.operators.joins import broadcast_if_small
 
@@ -49,9 +49,13 @@ def estimate_distinct(df: DataFrame, keys: list[str], column: str, alias: str) -
     )
 
 
-def approx_active_users_by_month(clean: DataFrame) -> DataFrame:
-    """Estimated distinct users per month and merchant over all clean rows with a date."""
-    rows = clean.filter(F.col("transaction_date").isNotNull()).select(
+def approx_active_users_by_month(clean: DataFrame, config: ReportConfig) -> DataFrame:
+    """Estimated distinct users per month and merchant, over the open report range.
+
+    As in the exact monthly report with no bounds: rows dated from the
+    fallback start to the fallback end midnight.
+    """
+    rows = clean.filter(between_midnights("transaction_date", config.fallback_start, config.fallback_end)).select(
         month_of("transaction_date").alias("transaction_month"), "merchant", "user_id"
     )
     return estimate_distinct(rows, ["transaction_month", "merchant"], "user_id", "user_count").orderBy(

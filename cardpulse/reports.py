@@ -261,7 +261,7 @@ def transactions_with_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_active_users_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return estimates.approx_active_users_by_month(clean_transactions(spark, folder))
+    return estimates.approx_active_users_by_month(clean_transactions(spark, folder), _config())
 
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,9 @@ def test_monthly_and_daily_distinct_users(spark, folder):
         (m, merchant): n
         for m, merchant, n in duck.execute(
             f"""SELECT CAST(date_trunc('month', transaction_date) AS DATE), merchant, COUNT(DISTINCT user_id)
-                FROM ({clean}) WHERE transaction_date IS NOT NULL GROUP BY 1, 2"""
+                FROM ({clean})
+                WHERE transaction_date BETWEEN TIMESTAMP '2000-01-01 00:00:00' AND TIMESTAMP '2200-01-01 00:00:00'
+                GROUP BY 1, 2"""
         ).fetchall()
     }
     monthly = reports.approx_active_users_by_month(spark, folder).collect()
