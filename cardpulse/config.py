@@ -9,7 +9,7 @@ merchants are reported and how their export slugs map to company names.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,6 @@ class ReportConfig:
     default_range_days: int = 90
     currency_symbol: str = "£"
     minor_units: int = 100
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
     def channels(self) -> tuple[str, str]:
