@@ -7,13 +7,14 @@ manifest, after every table has been written; a build stopped midway leaves
 a folder no manifest row points at, which readers never see. Readers take
 the newest complete snapshot for a (dataset, source, as_of).
 
-The manifest is itself a small Parquet table appended by Spark: each append
-is one job whose files appear together at commit.
+The manifest is itself a small Parquet table: each publication writes one
+entry folder in one job, whose file appears only at commit.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -97,12 +98,15 @@ class SnapshotStore:
         return snapshot
 
     def _publish(self, snapshot: Snapshot) -> None:
+        # Each entry is its own small folder, so concurrent publications never
+        # share a commit directory.
+        entry = f"{self.manifest_path}/entry={snapshot.built_at:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
         row = [(snapshot.dataset, snapshot.source_id, snapshot.as_of, snapshot.built_at, snapshot.path, snapshot.row_counts)]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(entry)
 
     def manifest(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.manifest_path}/entry=*")
         except AnalysisException:
             return None
 
