@@ -36,8 +36,16 @@ def _source(spark: SparkSession, folder: str) -> ParquetSource:
     return _SOURCES[key]
 
 
+_CONFIG = [DEFAULT_CONFIG]
+
+
+def use_config(config: ReportConfig) -> None:
+    """Run the reports of this module with ``config`` (for example another ``as_of``)."""
+    _CONFIG[0] = config
+
+
 def _config() -> ReportConfig:
-    return DEFAULT_CONFIG
+    return _CONFIG[0]
 
 
 def _store(spark: SparkSession) -> SnapshotStore:

@@ -23,3 +23,11 @@ def test_none_channels_mean_the_default_pair_and_strings_parse():
     rng = resolve_range(DEFAULT_CONFIG, start="2023-01-02", end=dt.datetime(2023, 2, 3, 10, 0), channels=None)
     assert (rng.start, rng.end) == (dt.date(2023, 1, 2), dt.date(2023, 2, 3))
     assert rng.channels == DEFAULT_CONFIG.channels
+
+
+def test_command_line_lists_every_report():
+    from cardpulse.__main__ import report_names
+
+    names = report_names()
+    assert "clean_transactions" in names and "user_lapse_risk" in names
+    assert "use_config" not in names
