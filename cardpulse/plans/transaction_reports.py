@@ -169,7 +169,8 @@ def daily_active_users_by_merchant(clean: DataFrame) -> DataFrame:
 def merchant_spend_share(clean: DataFrame, rng: ReportRange, config: ReportConfig) -> DataFrame:
     """Each merchant's share of clean spend in a date range."""
     per_merchant = in_range(clean, rng).groupBy("merchant").agg(F.sum("spend_minor").alias("_minor"))
-    total = F.sum("_minor").over(Window.partitionBy())
+    # The total is a scalar subquery, computed once and read by every task.
+    total = per_merchant.select(F.sum("_minor")).scalar()
     return per_merchant.select(
         "merchant",
         _money(F.col("_minor"), config).alias("total_spend"),
