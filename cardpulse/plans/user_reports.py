@@ -7,21 +7,17 @@ keys only where a report says so: the summaries keep them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.config import ReportRange
 from cardpulse.functions import between_days, in_channels
 
 
-def with_share(grouped: DataFrame, measure: str) -> DataFrame:
-    """Add ``share``: each row's ``measure`` over the sum of all rows, NULL when that sum is 0.
-
-    The total is a scalar subquery, computed once and read by every task,
-    so no step gathers the rows in one partition.
-    """
-    total = grouped.select(F.sum(measure)).scalar()
-    return grouped.withColumn("share", F.when(total != 0, F.col(measure) / total))
+def _share(measure: str) -> F.Column:
+    # The window runs after aggregation, over one row per merchant or issuer.
+    total = F.sum(measure).over(Window.partitionBy())
+    return F.when(total != 0, F.col(measure) / total)
 
 
 def _select_range(summary: DataFrame, rng: ReportRange) -> DataFrame:
@@ -83,13 +79,14 @@ def payment_cards_by_issuer_by_day(payment_card_summary: DataFrame, rng: ReportR
 
 def payment_card_share(payment_card_summary: DataFrame, rng: ReportRange) -> DataFrame:
     """Issuer mix of active, unexpired cards with each issuer's share."""
-    grouped = (
+    return (
         _select_range(payment_card_summary, rng)
         .filter(F.col("issuer").isNotNull())
         .groupBy("issuer")
         .agg(F.sum("card_count").cast("bigint").alias("card_count"))
+        .withColumn("share", _share("card_count"))
+        .orderBy("issuer")
     )
-    return with_share(grouped, "card_count").orderBy("issuer")
 
 
 def active_linked_cards_by_merchant(loyalty_card_summary: DataFrame) -> DataFrame:
@@ -114,12 +111,13 @@ def loyalty_cards_by_day(loyalty_card_summary: DataFrame, rng: ReportRange) -> D
 
 def loyalty_card_share(loyalty_card_summary: DataFrame, rng: ReportRange) -> DataFrame:
     """Merchant mix of active, linked loyalty cards with each merchant's share."""
-    grouped = (
+    return (
         _select_range(loyalty_card_summary.filter(F.col("linked") & F.col("active")), rng)
         .groupBy("merchant")
         .agg(F.sum("card_count").cast("bigint").alias("card_count"))
+        .withColumn("share", _share("card_count"))
+        .orderBy("merchant")
     )
-    return with_share(grouped, "card_count").orderBy("merchant")
 
 
 def linked_share_by_merchant(loyalty_card_summary: DataFrame) -> DataFrame:
