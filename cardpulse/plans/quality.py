@@ -53,27 +53,53 @@ REFERENCES = (
 def dangling_references(source: Source) -> DataFrame:
     """Per reference: rows whose key is NULL, and rows whose key points at nothing.
 
-    Each referencing column is first counted per key value, so a key held by
-    a third of all rows is one row when it meets the target keys.
+    All referencing columns of one key type are read as one tagged union and
+    counted per (reference, key) value before meeting the target keys, so a
+    key held by a third of all rows is one row at the join, and the whole
+    check is a few stages rather than a join per reference.
     """
-    parts = []
-    for table, column, target, target_column in REFERENCES:
-        counts = source.table(table).groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
-        targets = source.table(target).select(F.col(target_column).alias("key")).distinct().withColumn(
-            "found", F.lit(True)
+    spark = source.table("users").sparkSession
+    counted = []
+    for key_type in ("string", "bigint"):
+        refs = [r for r in REFERENCES if _key_type(source, r[2], r[3]) == key_type]
+        if not refs:
+            continue
+        keys = reduce(
+            DataFrame.unionByName,
+            [
+                source.table(table).select(
+                    F.lit(f"{table}.{column}").alias("reference"),
+                    F.lit(f"{target}.{target_column}").alias("target"),
+                    F.col(column).cast(key_type).alias("key"),
+                )
+                for table, column, target, target_column in refs
+            ],
         )
-        checked = counts.join(targets, "key", "left")
-        parts.append(
-            checked.agg(
-                F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias(
-                    "null_rows"
-                ),
-                F.coalesce(
-                    F.sum(F.when(F.col("key").isNotNull() & F.col("found").isNull(), F.col("n"))), F.lit(0)
-                ).cast("bigint").alias("dangling_rows"),
-            ).select(F.lit(f"{table}.{column}").alias("reference"), "null_rows", "dangling_rows")
-        )
-    return reduce(DataFrame.unionByName, parts)
+        counts = keys.groupBy("reference", "target", "key").agg(F.count(F.lit(1)).alias("n"))
+        target_names = sorted({(t, c) for _, _, t, c in refs})
+        targets = reduce(
+            DataFrame.unionByName,
+            [
+                source.table(t).select(F.lit(f"{t}.{c}").alias("target"), F.col(c).cast(key_type).alias("key"))
+                for t, c in target_names
+            ],
+        ).distinct().withColumn("found", F.lit(True))
+        counted.append(counts.join(targets, ["target", "key"], "left").select("reference", "key", "n", "found"))
+    # Every reference gets a row, even when its table is empty.
+    names = spark.createDataFrame([(f"{t}.{c}",) for t, c, _, _ in REFERENCES], "reference STRING").select(
+        "reference", F.lit(None).cast("string").alias("key"), F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("found")
+    )
+    rows = reduce(DataFrame.unionByName, [c.withColumn("key", F.col("key").cast("string")) for c in counted] + [names])
+    return rows.groupBy("reference").agg(
+        F.sum(F.when(F.col("key").isNull(), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("null_rows"),
+        F.sum(F.when(F.col("key").isNotNull() & F.col("found").isNull(), F.col("n")).otherwise(F.lit(0)))
+        .cast("bigint")
+        .alias("dangling_rows"),
+    )
+
+
+def _key_type(source: Source, table: str, column: str) -> str:
+    return source.table(table).schema[column].dataType.simpleString()
 
 
 def duplicate_transaction_rows(source: Source) -> DataFrame:
