@@ -9,6 +9,7 @@ merchants are reported and how their export slugs map to company names.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass, replace
 
 
@@ -70,6 +71,12 @@ class ReportConfig:
     def slugs(self) -> tuple[str, ...]:
         return tuple(m.slug for m in self.merchants)
 
+    @property
+    def rules_id(self) -> str:
+        """A short digest of every rule except ``as_of``, naming stored results built with them."""
+        rules = replace(self, as_of=dt.date(1970, 1, 1))
+        return hashlib.sha1(repr(rules).encode()).hexdigest()[:10]
+
     def with_as_of(self, as_of: dt.date) -> "ReportConfig":
         return replace(self, as_of=as_of)
 

@@ -87,7 +87,8 @@ def _merge(
 def clean_transactions_upsert(source: Source, config: ReportConfig, store: SnapshotStore) -> MergeResult:
     """Bring the stored clean-transaction table in line with the current sources."""
     current = clean_rows_with_identity(source, config)
-    return _merge(store, CLEAN_TABLE, source.source_id, None, current, list(TRANSACTION_IDENTITY), current.columns)
+    table_id = f"{source.source_id}-{config.rules_id}"
+    return _merge(store, CLEAN_TABLE, table_id, None, current, list(TRANSACTION_IDENTITY), current.columns)
 
 
 def stored_clean_transactions(table: DataFrame) -> DataFrame:
@@ -114,4 +115,5 @@ def user_summary_merge(source: Source, config: ReportConfig, store: SnapshotStor
     restated.
     """
     current = datasets.user_summary(source, config)
-    return _merge(store, USER_SUMMARY_TABLE, source.source_id, config.as_of, current, SUMMARY_KEYS, current.columns)
+    table_id = f"{source.source_id}-{config.rules_id}"
+    return _merge(store, USER_SUMMARY_TABLE, table_id, config.as_of, current, SUMMARY_KEYS, current.columns)

@@ -23,6 +23,11 @@ from cardpulse.plans import user_reports as ur
 from cardpulse.sources.snapshots import Snapshot, SnapshotStore, utc_now
 from cardpulse.sources.tables import Source
 
+def stored_id(source: Source, config: ReportConfig) -> str:
+    """Names stored results by the data they read and the rules they applied."""
+    return f"{source.source_id}-{config.rules_id}"
+
+
 USER_STATS = "user_stats"
 TRANSACTION_STATS = "transaction_stats"
 DEFAULT_MAX_AGE = dt.timedelta(seconds=60)
@@ -52,7 +57,7 @@ def build_user_stats(source: Source, config: ReportConfig, store: SnapshotStore)
         # Derived from the stored loyalty summary, so the two agree exactly.
         "active_linked_card_slice": lambda read: datasets.active_linked_card_slice(read("loyalty_card_summary")),
     }
-    return store.write(USER_STATS, source.source_id, config.as_of, parts)
+    return store.write(USER_STATS, stored_id(source, config), config.as_of, parts)
 
 
 def user_headlines(snapshot: Snapshot, store: SnapshotStore) -> DataFrame:
@@ -74,14 +79,14 @@ def user_stats_refresh(source: Source, config: ReportConfig, store: SnapshotStor
 def current_snapshot(
     store: SnapshotStore,
     dataset: str,
-    source: Source,
+    source_id: str,
     as_of: dt.date,
     build,
     max_age: dt.timedelta = DEFAULT_MAX_AGE,
     now: dt.datetime | None = None,
 ) -> tuple[Snapshot, bool]:
     """The newest complete snapshot, rebuilt first when missing or stale."""
-    latest = store.latest(dataset, source.source_id, as_of)
+    latest = store.latest(dataset, source_id, as_of)
     if store.is_fresh(latest, max_age, now):
         return latest, False
     return build(), True
@@ -96,7 +101,7 @@ def user_stats_view(
 ) -> DataFrame:
     """The user page's four range reports in long form, served from the user snapshot."""
     snapshot, _ = current_snapshot(
-        store, USER_STATS, source, config.as_of, lambda: build_user_stats(source, config, store), max_age
+        store, USER_STATS, stored_id(source, config), config.as_of, lambda: build_user_stats(source, config, store), max_age
     )
     users = store.read(snapshot, "user_summary")
     payment = store.read(snapshot, "payment_card_summary")
@@ -141,7 +146,7 @@ def build_transaction_stats(source: Source, config: ReportConfig, store: Snapsho
     )
     return store.write(
         TRANSACTION_STATS,
-        source.source_id,
+        stored_id(source, config),
         config.as_of,
         {"clean_transactions": clean},
         partition_by={"clean_transactions": ["transaction_month"]},
@@ -172,7 +177,12 @@ def transaction_stats_view(
 ) -> DataFrame:
     """Daily transaction counts and monthly active users in long form, from the snapshot."""
     snapshot, _ = current_snapshot(
-        store, TRANSACTION_STATS, source, config.as_of, lambda: build_transaction_stats(source, config, store), max_age
+        store,
+        TRANSACTION_STATS,
+        stored_id(source, config),
+        config.as_of,
+        lambda: build_transaction_stats(source, config, store),
+        max_age,
     )
     clean = read_clean(snapshot, store, rng)
     daily = tx.transactions_by_day(clean, rng).select(
@@ -213,10 +223,10 @@ def snapshot_refresh_if_stale(
     now = now or utc_now()
     results = []
     for name, build in PREPARED.items():
-        latest = store.latest(name, source.source_id, config.as_of)
+        latest = store.latest(name, stored_id(source, config), config.as_of)
         if store.is_fresh(latest, max_age, now):
             results.append((name, False, latest.row_counts[name]))
             continue
-        snapshot = store.write(name, source.source_id, config.as_of, {name: build(source, config)})
+        snapshot = store.write(name, stored_id(source, config), config.as_of, {name: build(source, config)})
         results.append((name, True, snapshot.row_counts[name]))
     return store.spark.createDataFrame(results, "dataset STRING, rebuilt BOOLEAN, row_count BIGINT")

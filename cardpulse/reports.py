@@ -347,7 +347,8 @@ STREAM_LAYOUT = "v1"
 
 
 def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    base = shared_dir(spark, "streams", name, STREAM_LAYOUT, _source(spark, folder).source_id)
+    stream_id = f"{_source(spark, folder).source_id}-{_config().rules_id}"
+    base = shared_dir(spark, "streams", name, STREAM_LAYOUT, stream_id)
     return f"{base}/sink", f"{base}/checkpoint"
 
 
