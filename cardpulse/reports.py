@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.config import DEFAULT_CONFIG, ReportConfig, resolve_range
-from cardpulse.plans import archive, datasets, estimates, forecast, groups, incremental, jobs, lapse, quality, transaction_reports as tx, user_reports as ur
+from cardpulse.plans import archive, datasets, estimates, forecast, groups, incremental, jobs, lapse, quality
+from cardpulse.plans import transaction_reports as tx
+from cardpulse.plans import user_reports as ur
 from cardpulse.session import shared_dir
 from cardpulse.sources import extracts
 from cardpulse.sources.snapshots import SnapshotStore
@@ -21,7 +23,6 @@ from cardpulse.sources.tables import ParquetSource
 from cardpulse.streaming import exports as exports_stream
 from cardpulse.streaming import signups as signups_stream
 
-
 _SOURCES: dict[tuple[str, str], ParquetSource] = {}
 
 
