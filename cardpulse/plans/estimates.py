@@ -21,6 +21,7 @@ from cardpulse.config import ReportConfig
 from cardpulse.functions import between_midnights, day_of, month_of
 from cardpulse.operators.cards import unexpired_cards
 from cardpulse.operators.joins import broadcast_if_small
+from cardpulse.session import shared_dir
 
 DISTINCT_RSD = 0.01
 EXACT_BELOW = 1_000
@@ -34,7 +35,10 @@ def estimate_distinct(df: DataFrame, keys: list[str], column: str, alias: str) -
     Sketch every group; recount exactly the groups whose sketch is below
     ``EXACT_BELOW`` (their keys are few and broadcast when provably small).
     """
-    sketch = df.groupBy(*keys).agg(F.approx_count_distinct(column, DISTINCT_RSD).alias("_estimate"))
+    shared_dir(df.sparkSession)
+    # One row per group: checkpointed so the sketches are built once, for the
+    # size check of the small groups and for the result alike.
+    sketch = df.groupBy(*keys).agg(F.approx_count_distinct(column, DISTINCT_RSD).alias("_estimate")).checkpoint()
     small = broadcast_if_small(sketch.filter(F.col("_estimate") < EXACT_BELOW).select(*keys), GROUP_KEYS_MAX_ROWS)
     on = [df[k].eqNullSafe(small[k]) for k in keys]
     exact = (
