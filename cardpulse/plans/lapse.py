@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.functions import midnight
+from cardpulse.session import shared_dir
 
 WINDOW_DAYS = 90
 ACTIVE_DAYS = 365
@@ -59,19 +60,19 @@ def features_at(clean: DataFrame, cutoff: dt.date) -> DataFrame:
 
 
 def lapse_labels(clean: DataFrame, cutoff: dt.date) -> DataFrame:
-    """``user_id, lapsed``: 1.0 unless the user has a clean row in the 90 days from ``cutoff``."""
+    """``user_id, returned``: users with a clean row in the 90 days from ``cutoff``."""
     end = cutoff + dt.timedelta(days=WINDOW_DAYS)
-    returned = (
+    return (
         _dated(clean)
         .filter((F.col("transaction_date") >= midnight(cutoff)) & (F.col("transaction_date") < midnight(end)))
         .select("user_id")
         .distinct()
         .withColumn("returned", F.lit(True))
     )
-    return returned
 
 
 def training_set(clean: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Features at ``cutoff`` with ``lapsed`` 1.0 for users without a clean row in the next 90 days."""
     features = features_at(clean, cutoff)
     labels = lapse_labels(clean, cutoff)
     return features.join(labels, "user_id", "left").withColumn(
@@ -79,7 +80,7 @@ def training_set(clean: DataFrame, cutoff: dt.date) -> DataFrame:
     ).drop("returned")
 
 
-def train(clean: DataFrame, cutoff: dt.date, seed: int = 7) -> PipelineModel:
+def train(clean: DataFrame, cutoff: dt.date) -> PipelineModel:
     """Fit the lapse model on users active at ``cutoff``, labelled by the next 90 days."""
     pipeline = Pipeline(
         stages=[
@@ -88,7 +89,10 @@ def train(clean: DataFrame, cutoff: dt.date, seed: int = 7) -> PipelineModel:
             LogisticRegression(featuresCol="features", labelCol="lapsed", maxIter=50, regParam=0.01),
         ]
     )
-    return pipeline.fit(training_set(clean, cutoff))
+    # One row per active user, written once: the scaler and every iteration of
+    # the regression then read it instead of recomputing the features.
+    shared_dir(clean.sparkSession)
+    return pipeline.fit(training_set(clean, cutoff).checkpoint())
 
 
 def score(model: PipelineModel, clean: DataFrame, cutoff: dt.date) -> DataFrame:
