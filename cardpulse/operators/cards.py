@@ -65,9 +65,22 @@ def with_holders(cards: DataFrame, card_holders: DataFrame, config: ReportConfig
 
     Rows whose holder is a tester are dropped afterwards, so a card held only
     by testers vanishes while one shared with a real user stays.
+
+    Written as an inner join plus the cards no wallet names, rather than a
+    left join: a card held by a huge number of users then sits on a side of
+    an inner join, which adaptive execution can split, and the check for
+    holderless cards meets each card id once after a map-side distinct.
     """
-    joined = cards.join(card_holders, cards["id"] == card_holders["card_id"], "left").drop("card_id")
-    return joined.filter(~is_tester("email", config.tester_patterns))
+    held = cards.join(card_holders, cards["id"] == card_holders["card_id"], "inner").drop("card_id")
+    named = card_holders.select(F.col("card_id").alias("_held_id")).distinct()
+    unheld = cards.join(named, cards["id"] == named["_held_id"], "left_anti").select(
+        *cards.columns,
+        F.lit(None).cast("bigint").alias("holder_user_id"),
+        F.lit(None).cast("string").alias("channel"),
+        F.lit(None).cast("string").alias("email"),
+    )
+    rows = held.unionByName(unheld.select(*held.columns))
+    return rows.filter(~is_tester("email", config.tester_patterns))
 
 
 def link_states(card_links: DataFrame) -> DataFrame:
