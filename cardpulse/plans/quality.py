@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.config import ReportConfig
-from cardpulse.functions import day_of, is_tester, midnight, not_equal_null_safe
+from cardpulse.functions import created_before, day_of, is_tester, midnight, not_equal_null_safe
 from cardpulse.operators import cards as card_ops
 from cardpulse.operators import users as user_ops
 from cardpulse.operators.transactions import qualifying_exports
@@ -298,3 +298,33 @@ def payment_card_link_coverage(source: Source, config: ReportConfig) -> DataFram
         .withColumn("share", F.col("linked_count") / F.col("card_count"))
         .orderBy("issuer")
     )
+
+
+def consent_lag_by_day(source: Source, config: ReportConfig) -> DataFrame:
+    """Per sign-up day of partner-channel users: how many gave consent and how soon.
+
+    Non-tester users of the partner channel who joined before ``as_of``.
+    ``consented`` counts those with a consent row, ``same_day`` those whose
+    first consent falls on their joining day, and ``avg_lag_days`` is the mean
+    number of days from joining to first consent over the consented users.
+    Consents are reduced to one first time per user before the join.
+    """
+    users = source.table("users").filter(
+        created_before("date_joined", config.as_of) & ~is_tester("email", config.tester_patterns)
+    )
+    partner = user_ops.with_channel(users, source.table("client_apps")).filter(
+        F.col("channel") == F.lit(config.partner_channel)
+    )
+    firsts = source.table("consents").groupBy("user_id").agg(F.min("created").alias("first_consent"))
+    joined = partner.join(firsts, partner["id"] == firsts["user_id"], "left")
+    lag = F.datediff(F.to_date("first_consent"), F.to_date("date_joined"))
+    return (
+        joined.groupBy(day_of("date_joined").alias("creation_date"))
+        .agg(
+            F.count(F.lit(1)).alias("signups"),
+            F.count("first_consent").alias("consented"),
+            F.count(F.when(lag == 0, F.lit(1))).alias("same_day"),
+            F.avg(lag).alias("avg_lag_days"),
+        )
+        .orderBy("creation_date")
+    )

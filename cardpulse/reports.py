@@ -465,3 +465,7 @@ def payment_card_link_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def merchant_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return tx.merchant_retention_by_cohort(clean_transactions(spark, folder))
+
+
+def consent_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.consent_lag_by_day(_source(spark, folder), _config())
