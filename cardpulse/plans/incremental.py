@@ -3,7 +3,9 @@
 Each run computes the table's rows from the sources as they now are,
 compares them with the stored version by row identity, and, only when
 something changed, publishes a new version made of the stored rows that
-still hold plus the new or changed ones. Versions are snapshots (see
+still hold plus the new or changed ones. The clean-transaction table is
+stored in month slices, and a new version writes only the months that
+changed; the daily user summary is small and is written whole. Versions are snapshots (see
 :mod:`cardpulse.sources.snapshots`): written to a new folder and published
 after they are complete, so a stopped run leaves the previous version
 readable and can simply be run again, and a run that finds no change
@@ -23,7 +25,8 @@ from cardpulse.operators import transactions as txn_ops
 from cardpulse.operators.users import source_tester_ids
 from cardpulse.plans import datasets
 from cardpulse.schemas import CLEAN_TRANSACTION_DDL, TRANSACTION_IDENTITY, struct
-from cardpulse.sources.snapshots import SnapshotStore
+from cardpulse.functions import month_of
+from cardpulse.sources.snapshots import Snapshot, SnapshotStore, utc_now
 from cardpulse.sources.tables import Source
 
 CLEAN_TABLE = "clean_transactions_table"
@@ -84,11 +87,81 @@ def _merge(
     return MergeResult(store.read(snapshot, "rows"), added_count, removed_count, True)
 
 
+SLICE = "month_slice"
+NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def clean_transactions_upsert(source: Source, config: ReportConfig, store: SnapshotStore) -> MergeResult:
-    """Bring the stored clean-transaction table in line with the current sources."""
-    current = clean_rows_with_identity(source, config)
+    """Bring the stored clean-transaction table in line with the current sources.
+
+    The table is stored in month slices (by transaction month). A run finds
+    the rows that appeared or disappeared by one full outer join of the
+    current rows with the stored ones on the nine identity columns; only the
+    months holding such rows are written again, and the new version reuses
+    every other month's folder from the previous one.
+    """
+    current = clean_rows_with_identity(source, config).withColumn(
+        SLICE, F.date_format(month_of("transaction_date"), "yyyy-MM")
+    )
     table_id = f"{source.source_id}-{config.rules_id}"
-    return _merge(store, CLEAN_TABLE, table_id, None, current, list(TRANSACTION_IDENTITY), current.columns)
+    latest = store.latest(CLEAN_TABLE, table_id, None)
+    if latest is None or not latest.files:
+        months = None
+        previous_files: dict = {}
+        added_count, removed_count = None, 0
+    else:
+        stored = store.read(latest, "rows", schema=current.drop(SLICE).schema).withColumn(
+            SLICE, F.date_format(month_of("transaction_date"), "yyyy-MM")
+        )
+        new = current.select(*TRANSACTION_IDENTITY, SLICE, F.lit(True).alias("_new"))
+        old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in TRANSACTION_IDENTITY], F.lit(True).alias("_old"))
+        same = reduce(lambda a, b: a & b, [new[c].eqNullSafe(old[f"_old_{c}"]) for c in TRANSACTION_IDENTITY])
+        changes = (
+            new.join(old, same, "full_outer")
+            .filter(F.col("_new").isNull() | F.col("_old").isNull())
+            .select(
+                F.coalesce(SLICE, F.date_format(month_of("_old_transaction_date"), "yyyy-MM")).alias(SLICE),
+                F.col("_new").isNotNull().alias("added"),
+            )
+            .checkpoint()
+        )
+        counts = {r.added: r.n for r in changes.groupBy("added").agg(F.count(F.lit(1)).alias("n")).collect()}
+        added_count, removed_count = counts.get(True, 0), counts.get(False, 0)
+        if added_count == 0 and removed_count == 0:
+            return MergeResult(stored.drop(SLICE), 0, 0, False)
+        # The changed months: at most one key per calendar month.
+        months = {r[0] for r in changes.select(SLICE).distinct().collect()}
+        previous_files = {k: v for k, v in latest.files.items() if _slice_of(k) not in months}
+
+    built_at = utc_now()
+    root = store.folder(CLEAN_TABLE, table_id, None, built_at)
+    rewrite = current if months is None else current.filter(_in_slices(months))
+    rewrite.write.mode("errorifexists").partitionBy(SLICE).parquet(f"{root}/rows")
+    written = {r[0] for r in rewrite.select(SLICE).distinct().collect()}
+    files = dict(previous_files)
+    for month in written:
+        folder = month if month is not None else NULL_SLICE
+        files[f"rows/{month if month is not None else 'none'}"] = f"{root}/rows/{SLICE}={folder}"
+    snapshot = Snapshot(CLEAN_TABLE, table_id, None, built_at, root, {}, files)
+    table = store.read(snapshot, "rows", schema=current.drop(SLICE).schema)
+    total = table.count()
+    snapshot = store.publish(
+        Snapshot(CLEAN_TABLE, table_id, None, built_at, root, {"rows": total}, files)
+    )
+    return MergeResult(table, total if added_count is None else added_count, removed_count, True)
+
+
+def _slice_of(key: str) -> str | None:
+    month = key.split("/", 1)[1]
+    return None if month == "none" else month
+
+
+def _in_slices(months: set) -> F.Column:
+    named = [m for m in months if m is not None]
+    condition = F.col(SLICE).isin(named) if named else F.lit(False)
+    if None in months:
+        condition = condition | F.col(SLICE).isNull()
+    return condition
 
 
 def stored_clean_transactions(table: DataFrame) -> DataFrame:

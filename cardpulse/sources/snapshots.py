@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = (
     "dataset STRING, source_id STRING, as_of DATE, built_at TIMESTAMP_NTZ, path STRING, "
-    "row_counts MAP<STRING, BIGINT>"
+    "row_counts MAP<STRING, BIGINT>, files MAP<STRING, STRING>"
 )
 
 
@@ -35,10 +35,19 @@ class Snapshot:
     built_at: dt.datetime
     path: str
     row_counts: dict
+    # Optional: the folders that make up each part, keyed "part/slice", for
+    # tables whose versions share unchanged slices with earlier versions.
+    files: dict | None = None
 
     def part_path(self, part: str) -> str:
         return f"{self.path}/{part}"
 
+    def part_folders(self, part: str) -> list[str] | None:
+        if not self.files:
+            return None
+        prefix = f"{part}/"
+        return [path for key, path in sorted(self.files.items()) if key.startswith(prefix)]
+
     def age(self, now: dt.datetime) -> dt.timedelta:
         return now - self.built_at
 
@@ -101,7 +110,17 @@ class SnapshotStore:
         # Each entry is its own small folder, so concurrent publications never
         # share a commit directory.
         entry = f"{self.manifest_path}/entry={snapshot.built_at:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
-        row = [(snapshot.dataset, snapshot.source_id, snapshot.as_of, snapshot.built_at, snapshot.path, snapshot.row_counts)]
+        row = [
+            (
+                snapshot.dataset,
+                snapshot.source_id,
+                snapshot.as_of,
+                snapshot.built_at,
+                snapshot.path,
+                snapshot.row_counts,
+                snapshot.files,
+            )
+        ]
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(entry)
 
     def manifest(self) -> DataFrame | None:
@@ -120,10 +139,20 @@ class SnapshotStore:
         row = rows.orderBy(F.col("built_at").desc()).first()
         if row is None:
             return None
-        return Snapshot(row.dataset, row.source_id, row.as_of, row.built_at, row.path, dict(row.row_counts))
-
-    def read(self, snapshot: Snapshot, part: str) -> DataFrame:
-        return self.spark.read.parquet(snapshot.part_path(part))
+        files = dict(row.files) if row.files else None
+        return Snapshot(row.dataset, row.source_id, row.as_of, row.built_at, row.path, dict(row.row_counts), files)
+
+    def read(self, snapshot: Snapshot, part: str, schema=None) -> DataFrame:
+        folders = snapshot.part_folders(part)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if folders is None:
+            return reader.parquet(snapshot.part_path(part))
+        return reader.parquet(*folders)
+
+    def publish(self, snapshot: Snapshot) -> Snapshot:
+        """Publish a snapshot whose folders are already written."""
+        self._publish(snapshot)
+        return snapshot
 
     def is_fresh(self, snapshot: Snapshot | None, max_age: dt.timedelta, now: dt.datetime | None = None) -> bool:
         return snapshot is not None and snapshot.age(now or utc_now()) <= max_age

@@ -46,9 +46,15 @@ def test_clean_transactions_upsert(spark, scratch):
     again = incremental.clean_transactions_upsert(base, DEFAULT_CONFIG, store)
     assert not again.published and again.added == 0 and again.removed == 0
 
+    first_version = store.latest(incremental.CLEAN_TABLE, f"{base.source_id}-{DEFAULT_CONFIG.rules_id}", None)
     changed = _changed(spark, base)
     merged = incremental.clean_transactions_upsert(changed, DEFAULT_CONFIG, store)
     assert merged.published and merged.removed > 0
+    # Only the months holding changed rows were written again.
+    second_version = store.latest(incremental.CLEAN_TABLE, f"{base.source_id}-{DEFAULT_CONFIG.rules_id}", None)
+    reused = [p for p in second_version.files.values() if p.startswith(first_version.path)]
+    rewritten = [p for p in second_version.files.values() if p.startswith(second_version.path)]
+    assert reused and rewritten and len(reused) > len(rewritten)
     assert_same_rows(
         incremental.stored_clean_transactions(merged.table).collect(),
         datasets.clean_transactions(changed, DEFAULT_CONFIG).collect(),
