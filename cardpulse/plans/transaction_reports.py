@@ -341,3 +341,21 @@ def merchant_retention_by_cohort(clean: DataFrame) -> DataFrame:
         )
         .orderBy("merchant", "cohort_month", "activity_month")
     )
+
+
+def new_users_by_day(clean: DataFrame) -> DataFrame:
+    """Per merchant and day: users whose first dated clean transaction at the merchant falls on that day.
+
+    Each user's first day per merchant is an aggregate over their rows, so a
+    heavy user is one row before the count by day.
+    """
+    firsts = (
+        clean.filter(F.col("user_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .groupBy("merchant", "user_id")
+        .agg(F.min("transaction_date").alias("first_at"))
+    )
+    return (
+        firsts.groupBy(day_of("first_at").alias("first_day"), "merchant")
+        .agg(F.count(F.lit(1)).alias("new_users"))
+        .orderBy("merchant", "first_day")
+    )

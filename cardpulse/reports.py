@@ -469,3 +469,7 @@ def merchant_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 def consent_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return quality.consent_lag_by_day(_source(spark, folder), _config())
+
+
+def new_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.new_users_by_day(clean_transactions(spark, folder))
