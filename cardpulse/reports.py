@@ -370,7 +370,7 @@ def streaming_clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def _keyed_stream(spark, folder, name, aggregated, keys, values) -> DataFrame:
     result, checkpoint = _stream_dirs(spark, folder, name)
     exports_stream.start_keyed_updates(aggregated, result, checkpoint).awaitTermination()
-    return exports_stream.read_keyed_results(spark, result, keys, values)
+    return exports_stream.read_keyed_results(spark, result, keys, values, aggregated.schema)
 
 
 def _merged_exports(spark: SparkSession, folder: str) -> DataFrame:

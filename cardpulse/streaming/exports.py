@@ -19,6 +19,7 @@ each batch into its own folder (rewritten whole if the batch is replayed);
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +33,9 @@ from cardpulse.schemas import TRANSACTION_IDENTITY, schema
 BATCH_COLUMN = "batch"
 
 
-def read_export_stream(spark: SparkSession, path: str, table: str = "export_transactions", max_files_per_trigger: int | None = None) -> DataFrame:
+def read_export_stream(
+    spark: SparkSession, path: str, table: str = "export_transactions", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream the Parquet files under ``path`` (a folder or glob) with the declared schema."""
     reader = spark.readStream.schema(schema(table))
     if max_files_per_trigger:
@@ -81,9 +84,20 @@ def start_keyed_updates(df: DataFrame, result: str, checkpoint: str, available_n
     return writer.start()
 
 
-def read_keyed_results(spark: SparkSession, result: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest value of every key across the batches written so far."""
-    rows = spark.read.parquet(result)
+def read_keyed_results(
+    spark: SparkSession, result: str, keys: list[str], values: list[str], result_schema=None
+) -> DataFrame:
+    """The newest value of every key across the batches written so far.
+
+    Before the first batch there is nothing to read: with ``result_schema``
+    (the aggregated stream's) an empty result is returned instead of an error.
+    """
+    try:
+        rows = spark.read.parquet(result)
+    except AnalysisException:
+        if result_schema is None:
+            raise
+        return spark.createDataFrame([], result_schema).select(*keys, *values)
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 

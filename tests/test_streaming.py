@@ -73,3 +73,12 @@ def test_keyed_counts_survive_restart(spark, scratch, arrivals):
     got = stream.read_keyed_results(spark, result, ["transaction_day", "merchant"], ["transaction_count"])
     expected = tx.transactions_by_day(datasets.clean_transactions(source, DEFAULT_CONFIG), OPEN)
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_keyed_results_before_any_batch(spark, scratch):
+    schema = "transaction_day DATE, merchant STRING, transaction_count BIGINT"
+    empty = stream.read_keyed_results(
+        spark, os.path.join(scratch, "nothing-yet"), ["transaction_day", "merchant"], ["transaction_count"],
+        spark.createDataFrame([], schema).schema,
+    )
+    assert empty.collect() == [] and empty.columns == ["transaction_day", "merchant", "transaction_count"]
