@@ -41,7 +41,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.list:
-        print("\n".join(report_names()))
+        for name in report_names():
+            summary = (getattr(reports, name).__doc__ or "").strip().splitlines()
+            print(f"{name:40} {summary[0] if summary else ''}")
         return 0
     if not args.report or not args.folder:
         parser.error("give a report name and a folder, or --list")
