@@ -89,7 +89,8 @@ class Units:
             first, last = starts[heads], starts[np.append(heads[1:], len(starts)) - 1]
             anchor, end = anchors[heads], last + self.length
             zone = mix((sums[end] - sums[first]) * back[first] + mix((anchor - first << 32 | end - first).astype(np.uint64)))
-            parts.append((grams[anchor], zone, first + low, last + low))
+            # Anchors are small hashes; mixed again they spread over all ranges.
+            parts.append((mix(grams[anchor]), zone, first + low, last + low))
         if not parts:
             empty, none = np.empty(0, np.uint64), np.empty(0, np.int64)
             return Zones(empty, empty, none, none, none)
