@@ -4,7 +4,7 @@ Dimension tables of a handful of rows (client apps, issuers, schemes) are
 left to Spark, which broadcasts a side whose estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold``. A filtered slice of a large table,
 such as the tester ids, carries the size estimate of the whole table, so it
-is broadcast only after a bounded count proves it small; beyond the bound
+is broadcast only after a count proves it small; beyond the bound
 the join falls back to a shuffle, where adaptive execution splits any
 skewed key.
 """
@@ -23,9 +23,8 @@ KEY_SET_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = KEY_SET_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it provably has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a
-    large input.
+    Tasks count their own rows and only the counts are gathered.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -1,13 +1,10 @@
-SELECT CAST(sa.created AS DATE) AS creation_date, ss.company AS merchant, l.active_link AS linked,
-       (sa.status = 1) AS active, ca.name AS channel, COUNT(DISTINCT sa.id) AS card_count
-FROM loyalty_cards sa
-JOIN schemes ss ON ss.id = sa.scheme_id
-LEFT JOIN card_links l ON l.scheme_account_id = sa.id
-LEFT JOIN loyalty_wallets w ON w.scheme_account_id = sa.id
-LEFT JOIN users u ON u.id = w.user_id
-LEFT JOIN client_apps ca ON u.client_id = ca.client_id AND ca.name IN ('Harbour Bank Mobile', 'Pocketline')
-WHERE ss.company IN ('Kumori Sushi', 'Frostel Foods', 'Threadwick', 'Dineplate')
-  AND CAST(sa.created AS DATE) < DATE '$as_of'
-  AND (NOT (u.email LIKE '%@pocketline%' OR u.email LIKE '%@testpocketline%' OR u.email LIKE '%@e2e.pocketline.example%')
-       OR u.email IS NULL)
-GROUP BY 1, 2, 3, 4, 5
+-- uses: loyalty_card_holders
+-- A card counts once under each state its links have, and under NULL without links.
+WITH states AS (
+    SELECT DISTINCT scheme_account_id AS card_id, active_link AS linked FROM card_links
+    UNION ALL
+    SELECT id, NULL FROM loyalty_cards WHERE id NOT IN (SELECT scheme_account_id FROM card_links)
+)
+SELECT creation_date, merchant, linked, active, channel, COUNT(DISTINCT card_id) AS card_count
+FROM loyalty_card_holders JOIN states USING (card_id)
+GROUP BY ALL

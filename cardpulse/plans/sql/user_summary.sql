@@ -1,12 +1,12 @@
-SELECT CAST(u.date_joined AS DATE) AS creation_date,
-       ca.name AS channel,
-       ((ca.name = 'Harbour Bank Mobile' AND c.user_id IS NOT NULL) OR ca.name = 'Pocketline') AS consented,
-       COUNT(DISTINCT CASE WHEN ca.name = 'Harbour Bank Mobile' THEN u.external_id
-                           WHEN ca.name = 'Pocketline' THEN CAST(u.id AS VARCHAR) END) AS user_count
-FROM users u
-LEFT JOIN client_apps ca ON u.client_id = ca.client_id
-LEFT JOIN consents c ON c.user_id = u.id
-WHERE CAST(u.date_joined AS DATE) < DATE '$as_of'
-  AND (NOT (u.email LIKE '%@pocketline%' OR u.email LIKE '%@testpocketline%' OR u.email LIKE '%@e2e.pocketline.example%')
-       OR u.email IS NULL)
-GROUP BY 1, 2, 3
+-- uses: customers
+WITH counted AS (
+    SELECT CAST(date_joined AS DATE) AS creation_date, app AS channel,
+           CASE app WHEN 'Pocketline' THEN TRUE WHEN 'Harbour Bank Mobile' THEN gave_consent
+                    ELSE CASE WHEN app IS NOT NULL THEN FALSE END END AS consented,
+           CASE app WHEN 'Pocketline' THEN CAST(id AS VARCHAR) WHEN 'Harbour Bank Mobile' THEN external_id END AS identity
+    FROM customers
+    WHERE date_joined < TIMESTAMP '$as_of 00:00:00'
+)
+SELECT creation_date, channel, consented, COUNT(DISTINCT identity) AS user_count
+FROM counted
+GROUP BY ALL

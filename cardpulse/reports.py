@@ -23,18 +23,9 @@ from cardpulse.sources.tables import ParquetSource
 from cardpulse.streaming import exports as exports_stream
 from cardpulse.streaming import signups as signups_stream
 
-_SOURCES: dict[tuple[str, str], ParquetSource] = {}
-
-
 def _source(spark: SparkSession, folder: str) -> ParquetSource:
-    """One source per session and folder, so tables and checks are shared by reports.
-
-    The folder's files are taken as fixed while the session runs.
-    """
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _SOURCES:
-        _SOURCES[key] = ParquetSource(spark, folder)
-    return _SOURCES[key]
+    """The folder's tables as they are now: each report lists the files and checks the schemas anew."""
+    return ParquetSource(spark, folder)
 
 
 _CONFIG = [DEFAULT_CONFIG]

@@ -33,7 +33,6 @@ def sized_conf(
     shuffle_bytes: int,
     total_cores: int,
     target_partition_bytes: int = 128 * 1024 * 1024,
-    max_partitions: int = 100_000,
 ) -> dict[str, str]:
     """Shuffle and scan settings for a job that shuffles about ``shuffle_bytes``.
 
@@ -42,7 +41,7 @@ def sized_conf(
     adaptive execution then merges partitions that turn out small and splits
     skewed ones. Scans read splits of the same size.
     """
-    partitions = min(max(2 * total_cores, math.ceil(shuffle_bytes / target_partition_bytes)), max_partitions)
+    partitions = max(2 * total_cores, math.ceil(shuffle_bytes / target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),

@@ -12,7 +12,6 @@ import hashlib
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from cardpulse import schemas
 
@@ -51,11 +50,6 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
-# Paths whose Parquet schema was already checked against the declaration in
-# this process: later reads pass the declared schema and skip inference.
-_CHECKED_PATHS: set[tuple[str, str]] = set()
-
-
 class ParquetSource:
     """Source tables stored as Parquet under one folder.
 
@@ -63,8 +57,8 @@ class ParquetSource:
     reads ``<folder>/<table>.parquet``. Extract folders written by
     :mod:`cardpulse.sources.extracts` use ``layout="{table}"``.
 
-    The first read of a path infers its schema and checks it against the
-    declaration; later reads in the same process pass the declared schema.
+    Opening a table reads its schema and checks it against the declaration, so
+    a new source sees files and columns as they are at that moment.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: str = "{table}.parquet"):
@@ -86,13 +80,7 @@ class ParquetSource:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            path = self.path(name)
-            if (path, name) in _CHECKED_PATHS:
-                df = self.spark.read.schema(schemas.schema(name)).parquet(path)
-            else:
-                df = conform(self.spark.read.parquet(path), name)
-                _CHECKED_PATHS.add((path, name))
-            self._cache[name] = df
+            self._cache[name] = conform(self.spark.read.parquet(self.path(name)), name)
         return self._cache[name]
 
 
@@ -108,11 +96,3 @@ class DataFrameSource:
             return self._tables[name]
         except KeyError as exc:
             raise KeyError(f"source has no table {name}") from exc
-
-
-def empty_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], schemas.schema(table))
-
-
-def is_ntz(data_type: T.DataType) -> bool:
-    return isinstance(data_type, T.TimestampNTZType)

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cardpulse import reports
 from cardpulse.config import DEFAULT_CONFIG, resolve_range
 from cardpulse.plans import datasets, jobs
 from cardpulse.schemas import ACCOUNT_TABLES, schema
@@ -88,3 +89,18 @@ def test_views_read_only_the_snapshot(spark, scratch):
 
     again = jobs.transaction_stats_view(NoSource(), DEFAULT_CONFIG, store, rng, max_age=dt.timedelta(hours=1)).collect()
     assert_same_rows(again, first)
+
+
+def test_reports_see_changed_files_and_columns(spark, scratch):
+    folder = f"{scratch}/tables"
+    source = ParquetSource(spark, data_folder("odd"))
+    for name in ("export_transactions", "users"):
+        source.table(name).write.parquet(f"{folder}/{name}.parquet")
+    before = reports.clean_transactions(spark, folder).count()
+    shifted = source.table("export_transactions").withColumn("id", F.col("id") + 10**9)
+    shifted.write.mode("append").parquet(f"{folder}/export_transactions.parquet")
+    assert reports.clean_transactions(spark, folder).count() == 2 * before > 0
+
+    source.table("users").drop("email").write.mode("overwrite").parquet(f"{folder}/users.parquet")
+    with pytest.raises(SchemaMismatchError, match="missing email"):
+        reports.clean_transactions(spark, folder)
