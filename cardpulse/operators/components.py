@@ -22,6 +22,16 @@ class ComponentsDidNotConverge(RuntimeError):
     """The rounds limit was reached before the edge list stopped changing."""
 
 
+def _dealt_anew(per_key: DataFrame) -> DataFrame:
+    """``per_key`` without its partitioning by key.
+
+    An aggregate is already partitioned by its key, and a join that reuses
+    this cannot be split. Dealt out anew, both sides are shuffled for the join,
+    and adaptive execution spreads a key with very many rows over several tasks.
+    """
+    return per_key.hint("rebalance")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
@@ -32,7 +42,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a vertex to the smallest vertex of its neighbourhood."""
     both = _both_ways(edges)
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    linked = both.join(smallest, "u").filter(F.col("v") > F.col("u"))
+    linked = both.join(_dealt_anew(smallest), "u").filter(F.col("v") > F.col("u"))
     return linked.select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
 
 
@@ -40,7 +50,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them."""
     both = _both_ways(edges).filter(F.col("v") < F.col("u"))
     smallest = both.groupBy("u").agg(F.min("v").alias("m"))
-    neighbours = both.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    neighbours = both.join(_dealt_anew(smallest), "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     centres = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return neighbours.unionByName(centres).filter(F.col("a") != F.col("b")).distinct()
 
@@ -54,22 +64,23 @@ def _normalise(edges: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and two sums of their hashes: equal for equal edge sets."""
+    hashes = [F.sum(F.xxhash64(*pair).cast("decimal(38,0)")) for pair in (("a", "b"), ("b", "a"))]
+    return tuple(edges.agg(F.count(F.lit(1)), *hashes).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component label (smallest vertex id) of every vertex that has an edge.
 
     ``edges`` has long columns ``a`` and ``b``. Returns ``vertex, component``.
     """
     current = _normalise(edges).checkpoint()
+    before = _fingerprint(current)
     for _ in range(max_rounds):
-        stepped = _normalise(_small_star(_large_star(current))).checkpoint()
-        # Both edge lists are sets: they are equal when no edge is in only one of them.
-        difference = (
-            stepped.withColumn("_new", F.lit(True))
-            .join(current.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
-            .filter(F.col("_new").isNull() | F.col("_old").isNull())
-        )
-        unchanged = difference.isEmpty()
-        current = stepped
+        current = _normalise(_small_star(_large_star(current))).checkpoint()
+        after = _fingerprint(current)
+        unchanged, before = after == before, after
         if unchanged:
             labels = _both_ways(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
             return labels.select(F.col("u").alias("vertex"), "component")
@@ -83,11 +94,11 @@ def star_edges(members: DataFrame, group: list[str], vertex: str) -> DataFrame:
     of all rows still yields a linear number of edges.
     """
     roots = members.groupBy(*group).agg(F.min(vertex).alias("_root"))
-    joined = members.join(roots, group)
+    joined = members.join(_dealt_anew(roots), group)
     return joined.select(F.col(vertex).alias("a"), F.col("_root").alias("b")).filter(F.col("a") != F.col("b"))
 
 
 def group_members(labels: DataFrame) -> DataFrame:
     """Vertices of components with two or more vertices: ``vertex, component, size``."""
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").filter(F.col("size") >= 2).select("vertex", "component", "size")
+    return labels.join(_dealt_anew(sizes), "component").filter(F.col("size") >= 2).select("vertex", "component", "size")

@@ -102,7 +102,8 @@ class SnapshotStore:
                 writer = writer.partitionBy(*columns)
             writer.parquet(f"{path}/{part}")
             counts[part] = self.spark.read.parquet(f"{path}/{part}").count()
-        snapshot = Snapshot(dataset, source_id, as_of, built_at, path, counts)
+        # Age counts from completion: a long build is fresh when it is published.
+        snapshot = Snapshot(dataset, source_id, as_of, max(built_at, utc_now()), path, counts)
         self._publish(snapshot)
         return snapshot
 
