@@ -35,44 +35,47 @@ def _daily(clean, start, end):
 def test_forecast_matches_direct_computation(spark, clean):
     config = DEFAULT_CONFIG.with_as_of(dt.date(2023, 4, 1))
     got = {(r.merchant, r.forecast_day): r.expected_count for r in forecast.merchant_volume_forecast(clean, config).collect()}
-    start = config.as_of - dt.timedelta(days=forecast.HISTORY_DAYS)
-    days = [start + dt.timedelta(days=i) for i in range(forecast.HISTORY_DAYS)]
-    counts = _daily(clean, start, days[-1])
+    counts = _daily(clean, config.fallback_start, config.as_of - dt.timedelta(days=1))
     merchants = {m for (m, _) in got}
-    assert merchants
+    assert merchants == {m for (m, _) in counts}
     for merchant in merchants:
+        first = min(day for (m, day) in counts if m == merchant)
+        days = [first + dt.timedelta(days=i) for i in range((config.as_of - first).days)]
         y = np.array([counts.get((merchant, d), 0) for d in days], dtype=float)
-        x = np.arange(len(days), dtype=float)
-        slope, intercept = np.polyfit(x, y, 1)
-        residuals = y - (intercept + slope * x)
-        se = np.sqrt((residuals ** 2).sum() / (len(x) - 2) / ((x - x.mean()) ** 2).sum())
-        if abs(slope) < 2 * se:
-            slope, intercept = 0.0, y.mean()
-        groups = {wd: y[[i for i, d in enumerate(days) if d.weekday() == wd]] for wd in range(7)}
-        means = np.array([groups[wd].mean() for wd in range(7)])
-        noise = np.mean([groups[wd].var(ddof=1) for wd in range(7)]) / np.mean([len(groups[wd]) for wd in range(7)])
-        between = means.var()
-        weight = max(between - noise, 0.0) / between if between > 0 else 0.0
+        x = np.array([(d - config.as_of).days for d in days], dtype=float)
+        w = 0.5 ** (-(x + 1) / forecast.HALF_LIFE_DAYS)
+        w *= w.sum() / (w**2).sum()
+        slope, intercept = np.polyfit(x, y, 1, w=np.sqrt(w))
+        centre, mean = np.average(x, weights=w), np.average(y, weights=w)
+        error = (w * (y - intercept - slope * x) ** 2).sum() / (w.sum() - 2)
+        if abs(slope) < 2 * np.sqrt(error / (w * (x - centre) ** 2).sum()):
+            slope = 0.0
+        slope *= forecast.TREND_KEPT
+        groups = [np.array([d.weekday() == wd for d in days]) for wd in range(7)]
+        means = np.array([np.average(y[g], weights=w[g]) for g in groups])
+        spreads = [np.average((y[g] - m) ** 2, weights=w[g]) for g, m in zip(groups, means)]
+        noise = np.mean(spreads) / np.mean([w[g].sum() for g in groups])
+        weight = max(means.var() - noise, 0.0) / means.var()
         for h in range(1, forecast.HORIZON_DAYS + 1):
             day = config.as_of + dt.timedelta(days=h)
-            factor = 1 + weight * (groups[day.weekday()].mean() / y.mean() - 1) if y.mean() > 0 else 1.0
-            expected = max(0.0, (intercept + slope * (day - start).days) * factor)
+            factor = 1 + weight * (means[day.weekday()] / mean - 1)
+            expected = max(0.0, (mean + slope * (h - centre)) * factor)
             assert got[(merchant, day)] == pytest.approx(expected, rel=1e-6, abs=1e-6)
 
 
 def test_forecast_beats_flat_guess_on_held_out_weeks(spark, clean):
-    config = DEFAULT_CONFIG.with_as_of(dt.date(2023, 4, 1))
-    got = forecast.merchant_volume_forecast(clean, config).collect()
-    horizon_end = config.as_of + dt.timedelta(days=forecast.HORIZON_DAYS)
-    actual = _daily(clean, config.as_of + dt.timedelta(days=1), horizon_end)
-    history = _daily(clean, config.as_of - dt.timedelta(days=28), config.as_of - dt.timedelta(days=1))
     model_error = flat_error = 0.0
-    for r in got:
-        truth = actual.get((r.merchant, r.forecast_day), 0)
-        flat = sum(v for (m, _), v in history.items() if m == r.merchant) / 28
-        model_error += abs(r.expected_count - truth)
-        flat_error += abs(flat - truth)
-    assert model_error <= flat_error * 1.1
+    for as_of in (dt.date(2022, 7, 1), dt.date(2022, 12, 1), dt.date(2023, 4, 1)):
+        config = DEFAULT_CONFIG.with_as_of(as_of)
+        horizon_end = as_of + dt.timedelta(days=forecast.HORIZON_DAYS)
+        actual = _daily(clean, as_of + dt.timedelta(days=1), horizon_end)
+        history = _daily(clean, as_of - dt.timedelta(days=28), as_of - dt.timedelta(days=1))
+        for r in forecast.merchant_volume_forecast(clean, config).collect():
+            truth = actual.get((r.merchant, r.forecast_day), 0)
+            flat = sum(v for (m, _), v in history.items() if m == r.merchant) / 28
+            model_error += abs(r.expected_count - truth)
+            flat_error += abs(flat - truth)
+    assert model_error < flat_error
 
 
 def test_lapse_model_ranks_held_out_users(spark, clean):
