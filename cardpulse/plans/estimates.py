@@ -1,15 +1,11 @@
 """Approximate reports: distinct counts and spend quantiles from mergeable sketches.
 
-Each group keeps a HyperLogLog++ sketch or a quantile summary instead of
-the set of values, so the work per group stays bounded however many rows a
-group holds, and partial sketches merge across partitions before the
-shuffle.
-
-A sketch cannot promise a relative error on tiny groups: two of six users
-hashing to one register already makes the estimate 17% low. Groups whose
-estimate is below ``EXACT_BELOW`` are therefore counted exactly, which is
-cheap because they are small; larger groups keep the sketch estimate, whose
-1% relative standard deviation puts the 5% bound many deviations away.
+Each group keeps a HyperLogLog sketch or a quantile summary instead of the
+set of values, so the work per group stays bounded however many rows a group
+holds, and partial sketches merge across partitions before the shuffle.
+
+A sketch lists its values while they are few, so small groups are counted all
+but exactly; full sketches have a relative standard deviation below 1%.
 """
 
 from __future__ import annotations
@@ -20,37 +16,16 @@ from pyspark.sql import functions as F
 from cardpulse.config import ReportConfig
 from cardpulse.functions import between_midnights, day_of, month_of
 from cardpulse.operators.cards import unexpired_cards
-from cardpulse.operators.joins import broadcast_if_small
-from cardpulse.session import shared_dir
 
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 1_000
+# Binary logarithm of the number of registers in a sketch.
+SKETCH_SIZE = 14
 QUANTILE_ACCURACY = 10_000
-GROUP_KEYS_MAX_ROWS = 1_000_000
 
 
 def estimate_distinct(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
-    """Per group of ``keys``: an estimate of the distinct non-NULL ``column`` values.
-
-    Sketch every group; recount exactly the groups whose sketch is below
-    ``EXACT_BELOW`` (their keys are few and broadcast when provably small).
-    """
-    shared_dir(df.sparkSession)
-    # One row per group: checkpointed so the sketches are built once, for the
-    # size check of the small groups and for the result alike.
-    sketch = df.groupBy(*keys).agg(F.approx_count_distinct(column, DISTINCT_RSD).alias("_estimate")).checkpoint()
-    small = broadcast_if_small(sketch.filter(F.col("_estimate") < EXACT_BELOW).select(*keys), GROUP_KEYS_MAX_ROWS)
-    on = [df[k].eqNullSafe(small[k]) for k in keys]
-    exact = (
-        df.join(small, on, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(column).alias("_exact"))
-    )
-    joined = sketch.join(exact, [sketch[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(
-        *[sketch[k] for k in keys],
-        F.coalesce(exact["_exact"], sketch["_estimate"]).cast("double").alias(alias),
-    )
+    """Per group of ``keys``: an estimate of the distinct non-NULL ``column`` values, in one pass."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_SIZE))
+    return df.groupBy(*keys).agg(estimate.cast("double").alias(alias))
 
 
 def approx_active_users_by_month(clean: DataFrame, config: ReportConfig) -> DataFrame:
