@@ -83,6 +83,26 @@ def with_holders(cards: DataFrame, card_holders: DataFrame, config: ReportConfig
     return rows.filter(~is_tester("email", config.tester_patterns))
 
 
+def channels_by_card(card_holders: DataFrame, config: ReportConfig) -> DataFrame:
+    """One row per held card: ``card_id`` and the ``channels`` of its holders who are not testers.
+
+    There are only as many channels as client apps (a holder without a known
+    one counts as a NULL channel), so a card with a huge number of holders
+    shrinks to a short list before it is shuffled. The list of a card that
+    only testers hold is empty.
+    """
+    known = F.when(~is_tester("email", config.tester_patterns), F.struct("channel"))
+    return card_holders.groupBy("card_id").agg(F.collect_set(known).alias("channels"))
+
+
+def with_channels(cards: DataFrame, card_channels: DataFrame) -> DataFrame:
+    """Each card once per channel of its holders; a card with no wallet row keeps a NULL channel."""
+    joined = cards.join(card_channels, cards["id"] == card_channels["card_id"], "left")
+    unheld = F.array(F.struct(F.lit(None).cast("string").alias("channel")))
+    held = F.explode(F.coalesce("channels", unheld)).alias("_holder")
+    return joined.select(*cards.columns, held).select(*cards.columns, "_holder.channel")
+
+
 def link_states(card_links: DataFrame) -> DataFrame:
     """Distinct ``active_link`` values per loyalty card: ``card_id, linked``.
 

@@ -44,22 +44,17 @@ def user_summary(source: Source, config: ReportConfig) -> DataFrame:
     )
 
 
-def _payment_card_rows(source: Source, config: ReportConfig) -> DataFrame:
-    """Qualifying payment cards once per wallet row, tester holders dropped."""
+def _qualifying_payment_cards(source: Source, config: ReportConfig) -> DataFrame:
+    """Active, unexpired payment cards created before ``as_of``, with their issuer."""
     cards = card_ops.unexpired_cards(source.table("payment_cards"), config).filter(
         created_before("created", config.as_of)
     )
     issuers = source.table("issuers").select(F.col("id").alias("issuer_id"), F.col("name").alias("issuer"))
-    cards = cards.join(issuers, cards["payment_card_id"] == issuers["issuer_id"], "left")
-    held = card_ops.holders(source.table("payment_wallets"), source.table("users"), source.table("client_apps"), config)
-    return card_ops.with_holders(cards, held, config).select(
-        F.col("id").alias("card_id"),
-        "fingerprint",
-        "issuer",
-        day_of("created").alias("creation_date"),
-        "holder_user_id",
-        "channel",
-    )
+    return cards.join(issuers, cards["payment_card_id"] == issuers["issuer_id"], "left")
+
+
+def _holders(source: Source, wallets: str, config: ReportConfig) -> DataFrame:
+    return card_ops.holders(source.table(wallets), source.table("users"), source.table("client_apps"), config)
 
 
 def payment_card_holders(source: Source, config: ReportConfig) -> DataFrame:
@@ -69,14 +64,24 @@ def payment_card_holders(source: Source, config: ReportConfig) -> DataFrame:
     ``as_of``. A card with no wallet row, or held by users unknown to the
     users table, has a NULL holder.
     """
-    return _payment_card_rows(source, config).distinct()
+    cards = _qualifying_payment_cards(source, config)
+    rows = card_ops.with_holders(cards, _holders(source, "payment_wallets", config), config)
+    return rows.select(
+        F.col("id").alias("card_id"),
+        "fingerprint",
+        "issuer",
+        day_of("created").alias("creation_date"),
+        "holder_user_id",
+        "channel",
+    ).distinct()
 
 
 def payment_card_summary(source: Source, config: ReportConfig) -> DataFrame:
     """Daily count of distinct card fingerprints per issuer and holder channel."""
+    channels = card_ops.channels_by_card(_holders(source, "payment_wallets", config), config)
     return (
-        _payment_card_rows(source, config)
-        .groupBy("creation_date", "issuer", "channel")
+        card_ops.with_channels(_qualifying_payment_cards(source, config), channels)
+        .groupBy(day_of("created").alias("creation_date"), "issuer", "channel")
         .agg(F.count_distinct("fingerprint").alias("card_count"))
     )
 
@@ -94,8 +99,7 @@ def _reported_loyalty_cards(source: Source, config: ReportConfig) -> DataFrame:
 def loyalty_card_holders(source: Source, config: ReportConfig) -> DataFrame:
     """Loyalty cards of the reported merchants with each non-tester holder and channel."""
     cards = _reported_loyalty_cards(source, config)
-    held = card_ops.holders(source.table("loyalty_wallets"), source.table("users"), source.table("client_apps"), config)
-    rows = card_ops.with_holders(cards, held, config)
+    rows = card_ops.with_holders(cards, _holders(source, "loyalty_wallets", config), config)
     return rows.select(
         F.col("id").alias("card_id"),
         "merchant",
@@ -116,8 +120,8 @@ def loyalty_card_summary(source: Source, config: ReportConfig) -> DataFrame:
     cards = _reported_loyalty_cards(source, config)
     states = card_ops.link_states(source.table("card_links"))
     cards = card_ops.with_link_states(cards, states)
-    held = card_ops.holders(source.table("loyalty_wallets"), source.table("users"), source.table("client_apps"), config)
-    rows = card_ops.with_holders(cards, held, config)
+    channels = card_ops.channels_by_card(_holders(source, "loyalty_wallets", config), config)
+    rows = card_ops.with_channels(cards, channels)
     return rows.groupBy(
         day_of("created").alias("creation_date"),
         "merchant",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.config import DEFAULT_CONFIG
 from cardpulse.functions import matches_any
+from cardpulse.operators import cards
 from cardpulse.plans import datasets
 from cardpulse.schemas import ALL_TABLES
 from cardpulse.sources.tables import DataFrameSource, ParquetSource
@@ -79,12 +80,28 @@ def test_hot_user_in_the_tester_anti_join(spark, skewed, skew_session):
 
 
 def test_hot_card_in_the_holder_join(spark, skewed, skew_session):
-    summary = datasets.loyalty_card_summary(skewed, DEFAULT_CONFIG)
-    plan = _executed(summary)
-    assert "skew=true" in plan
+    rows = datasets.loyalty_card_holders(skewed, DEFAULT_CONFIG)
+    assert "skew=true" in _executed(rows)
     skew_session.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
     try:
-        plain = datasets.loyalty_card_summary(skewed, DEFAULT_CONFIG).collect()
+        plain = datasets.loyalty_card_holders(skewed, DEFAULT_CONFIG).collect()
     finally:
         skew_session.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    assert_same_rows(summary.collect(), plain)
+    assert_same_rows(rows.collect(), plain)
+
+
+def test_summary_meets_a_hot_card_once(spark, skewed):
+    tables = [skewed.table(t) for t in ("loyalty_wallets", "users", "client_apps")]
+    channels = cards.channels_by_card(cards.holders(*tables, DEFAULT_CONFIG), DEFAULT_CONFIG)
+    assert channels.groupBy("card_id").count().filter("count > 1").isEmpty()
+    by_channel = (
+        datasets.loyalty_card_holders(skewed, DEFAULT_CONFIG)
+        .groupBy("merchant", "creation_date", "active", "channel")
+        .agg(F.count_distinct("card_id").alias("card_count"))
+    )
+    # Without links every card has one link state, so the summary is this count.
+    unlinked = DataFrameSource(
+        {t: skewed.table(t).limit(0) if t == "card_links" else skewed.table(t) for t in ALL_TABLES}, "unlinked"
+    )
+    summary = datasets.loyalty_card_summary(unlinked, DEFAULT_CONFIG).select(by_channel.columns)
+    assert_same_rows(summary.collect(), by_channel.collect())
