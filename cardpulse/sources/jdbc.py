@@ -2,7 +2,7 @@
 
 Each table is read in parallel: the reader asks the database for the
 smallest and largest value of a numeric split column and lets Spark issue
-``num_partitions`` range queries, so a large table is never one task.
+range queries of ``ids_per_read`` ids, so a large table is never one task.
 Timestamps are read without a zone (``preferTimestampNTZ``) so that they
 arrive exactly as stored.
 """
@@ -44,14 +44,14 @@ class JdbcSource:
         url: str,
         properties: dict | None = None,
         table_names: dict[str, str] | None = None,
-        num_partitions: int = 64,
+        ids_per_read: int = 1_000_000,
         fetch_size: int = 10_000,
     ):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
         self.table_names = dict(table_names or {})
-        self.num_partitions = num_partitions
+        self.ids_per_read = ids_per_read
         self.fetch_size = fetch_size
         self.source_id = "jdbc-" + hashlib.sha1(url.encode()).hexdigest()[:12]
         self._cache: dict[str, DataFrame] = {}
@@ -93,7 +93,7 @@ class JdbcSource:
                 reader.option("partitionColumn", column)
                 .option("lowerBound", str(bounds[0]))
                 .option("upperBound", str(bounds[1] + 1))
-                .option("numPartitions", str(self.num_partitions))
+                .option("numPartitions", str((bounds[1] - bounds[0]) // self.ids_per_read + 1))
             )
         df = conform(reader.load(), name)
         self._cache[name] = df

@@ -49,13 +49,14 @@ class StandInSession:
 def test_tables_are_read_in_id_ranges(spark):
     log = []
     session = StandInSession(spark, log)
-    source = JdbcSource(session, "jdbc:postgresql://db.invalid/accounts", {"user": "reporter"}, num_partitions=16)
+    source = JdbcSource(session, "jdbc:postgresql://db.invalid/accounts", {"user": "reporter"}, ids_per_read=200)
     users = source.table("users")
     assert users.columns == ["id", "external_id", "client_id", "email", "date_joined"]
     bounds_query, table_read = log
     assert bounds_query["query"] == "SELECT MIN(id) AS lo, MAX(id) AS hi FROM users"
     assert table_read["dbtable"] == "users" and table_read["partitionColumn"] == "id"
-    assert table_read["numPartitions"] == "16" and int(table_read["upperBound"]) > int(table_read["lowerBound"])
+    ids = int(table_read["upperBound"]) - int(table_read["lowerBound"])
+    assert ids > 200 and int(table_read["numPartitions"]) == -(-ids // 200)
     assert table_read["preferTimestampNTZ"] == "true" and table_read["user"] == "reporter"
     assert table_read["url"] == "jdbc:postgresql://db.invalid/accounts" and "fetchsize" in table_read
     assert users.count() == spark.read.parquet(f"{data_folder('sf0.01')}/users.parquet").count()
