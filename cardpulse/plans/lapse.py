@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardpulse.config import ReportConfig
 from cardpulse.functions import midnight
 from cardpulse.session import shared_dir
 
@@ -108,7 +109,12 @@ def score(model: PipelineModel, clean: DataFrame, cutoff: dt.date) -> DataFrame:
     )
 
 
-def user_lapse_risk(clean: DataFrame, as_of: dt.date) -> DataFrame:
-    """Train at ``as_of`` minus 90 days and score the users active at ``as_of``."""
-    model = train(clean, as_of - dt.timedelta(days=WINDOW_DAYS))
-    return score(model, clean, as_of)
+def user_lapse_risk(clean: DataFrame, config: ReportConfig) -> DataFrame:
+    """Train at ``as_of`` minus 90 days and score the users active at ``as_of``.
+
+    Rows dated before the earliest report day are placeholders and would
+    stretch the tenure of their users by decades; they are left out.
+    """
+    dated = clean.filter(F.col("transaction_date") >= midnight(config.fallback_start))
+    model = train(dated, config.as_of - dt.timedelta(days=WINDOW_DAYS))
+    return score(model, dated, config.as_of)

@@ -517,7 +517,7 @@ def merchant_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_lapse_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Each active user's probability of no clean transaction in the next 90 days."""
-    return lapse.user_lapse_risk(clean_transactions(spark, folder), _config().as_of)
+    return lapse.user_lapse_risk(clean_transactions(spark, folder), _config())
 
 
 def payment_card_link_coverage(spark: SparkSession, folder: str) -> DataFrame:
