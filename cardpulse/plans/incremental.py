@@ -136,8 +136,10 @@ def clean_transactions_upsert(source: Source, config: ReportConfig, store: Snaps
     built_at = utc_now()
     root = store.folder(CLEAN_TABLE, table_id, None, built_at)
     rewrite = current if months is None else current.filter(_in_slices(months))
-    rewrite.write.mode("errorifexists").partitionBy(SLICE).parquet(f"{root}/rows")
-    written = {r[0] for r in rewrite.select(SLICE).distinct().collect()}
+    rewrite.hint("rebalance", SLICE).write.partitionBy(SLICE).parquet(f"{root}/rows")
+    # As written: the sources may have changed since.
+    rows = store.spark.read.schema(current.schema).parquet(f"{root}/rows")
+    written = {r[0] for r in rows.select(SLICE).distinct().collect()}
     files = dict(previous_files)
     for month in written:
         folder = month if month is not None else NULL_SLICE

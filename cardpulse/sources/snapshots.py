@@ -14,16 +14,18 @@ entry folder in one job, whose file appears only at commit.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MANIFEST_SCHEMA = (
     "dataset STRING, source_id STRING, as_of DATE, built_at TIMESTAMP_NTZ, path STRING, "
-    "row_counts MAP<STRING, BIGINT>, files MAP<STRING, STRING>"
+    "row_counts MAP<STRING, BIGINT>, files MAP<STRING, STRING>, schemas MAP<STRING, STRING>"
 )
 
 
@@ -38,6 +40,8 @@ class Snapshot:
     # Optional: the folders that make up each part, keyed "part/slice", for
     # tables whose versions share unchanged slices with earlier versions.
     files: dict | None = None
+    # Optional: each part's columns as JSON, so that a part without rows can be read.
+    schemas: dict | None = None
 
     def part_path(self, part: str) -> str:
         return f"{self.path}/{part}"
@@ -56,6 +60,10 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def _columns(schema: str) -> StructType:
+    return StructType.fromJson(json.loads(schema))
+
+
 class SnapshotStore:
     """Snapshots under ``root`` (a folder every executor can reach)."""
 
@@ -88,22 +96,24 @@ class SnapshotStore:
         """
         built_at = built_at or utc_now()
         path = self.folder(dataset, source_id, as_of, built_at)
-        counts = {}
+        counts, schemas = {}, {}
 
         def read(name: str) -> DataFrame:
-            return self.spark.read.parquet(f"{path}/{name}")
+            return self.spark.read.schema(_columns(schemas[name])).parquet(f"{path}/{name}")
 
         for part, df in parts.items():
             if callable(df):
                 df = df(read)
-            writer = df.write.mode("errorifexists")
+            schemas[part] = df.schema.json()
             columns = (partition_by or {}).get(part)
             if columns:
-                writer = writer.partitionBy(*columns)
-            writer.parquet(f"{path}/{part}")
-            counts[part] = self.spark.read.parquet(f"{path}/{part}").count()
+                # Rows of one folder meet before the write, so it gets few files.
+                df.hint("rebalance", *columns).write.partitionBy(*columns).parquet(f"{path}/{part}")
+            else:
+                df.write.parquet(f"{path}/{part}")
+            counts[part] = read(part).count()
         # Age counts from completion: a long build is fresh when it is published.
-        snapshot = Snapshot(dataset, source_id, as_of, max(built_at, utc_now()), path, counts)
+        snapshot = Snapshot(dataset, source_id, as_of, max(built_at, utc_now()), path, counts, schemas=schemas)
         self._publish(snapshot)
         return snapshot
 
@@ -120,6 +130,7 @@ class SnapshotStore:
                 snapshot.path,
                 snapshot.row_counts,
                 snapshot.files,
+                snapshot.schemas,
             )
         ]
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(entry)
@@ -141,10 +152,13 @@ class SnapshotStore:
         if row is None:
             return None
         files = dict(row.files) if row.files else None
-        return Snapshot(row.dataset, row.source_id, row.as_of, row.built_at, row.path, dict(row.row_counts), files)
+        counts = dict(row.row_counts)
+        return Snapshot(row.dataset, row.source_id, row.as_of, row.built_at, row.path, counts, files, row.schemas)
 
     def read(self, snapshot: Snapshot, part: str, schema=None) -> DataFrame:
         folders = snapshot.part_folders(part)
+        if schema is None and part in (snapshot.schemas or {}):
+            schema = _columns(snapshot.schemas[part])
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         if folders is None:
             return reader.parquet(snapshot.part_path(part))

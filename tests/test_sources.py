@@ -104,3 +104,19 @@ def test_reports_see_changed_files_and_columns(spark, scratch):
     source.table("users").drop("email").write.mode("overwrite").parquet(f"{folder}/users.parquet")
     with pytest.raises(SchemaMismatchError, match="missing email"):
         reports.clean_transactions(spark, folder)
+
+
+def test_stored_parts_without_rows_can_be_read(spark, scratch):
+    rows = spark.createDataFrame([], "month string, amount bigint")
+    store = SnapshotStore(spark, scratch)
+    store.write("empty", "test", None, {"rows": rows}, partition_by={"rows": ["month"]})
+    read = store.read(store.latest("empty", "test", None), "rows")
+    assert dict(read.dtypes) == {"month": "string", "amount": "bigint"} and read.count() == 0
+
+
+def test_a_month_is_written_to_few_files(spark, scratch):
+    rows = spark.range(3_000, numPartitions=30).selectExpr("id", "concat('2023-0', 1 + id % 3) AS month")
+    store = SnapshotStore(spark, scratch)
+    snapshot = store.write("months", "test", None, {"rows": rows}, partition_by={"rows": ["month"]})
+    assert len(store.read(snapshot, "rows").inputFiles()) == 3
+    assert store.read(snapshot, "rows").filter("month = '2023-02'").count() == 1_000
