@@ -7,12 +7,14 @@ the signature; the smallest point of a slot is kept, and two signatures agree
 in a slot with the probability of the weighted Jaccard similarity. A process
 is followed only while it can still lower a slot.
 
-Texts that agree in a band of slots are candidates. Within a band bucket each
-text meets up to four leaders, never every other text, and the leaders differ
-from band to band: a bucket of three texts or fewer is compared in full, and in
-a fuller one two texts are tied through a leader that is like both. Candidates
-are verified on their whole shingle multisets, and the verified links are
-joined into groups.
+Texts that agree in a band of slots are candidates, and candidates are verified
+on their whole shingle multisets. This takes two steps, so that a large group
+of copies costs little. First each text of a band bucket meets up to four
+leaders, and the verified links are joined into groups; most copies find their
+group here. Then the texts of a bucket that are still in different groups are
+compared with each other, in parts of bounded size that are spread over the
+tasks, and only links that join two groups are returned. So any two texts that
+share a bucket are either compared or in one group already.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ SIMILARITY = 0.8
 # 0.5 with probability 0.14.
 BANDS, ROWS = 40, 8
 TEXTS_AT_A_TIME, SHINGLES_AT_A_TIME = 256, 20_000
+# Bytes of shingles on either side of a comparison of many texts with many.
+PART_BYTES = 8_000_000
 
 
 def text_key(text: str) -> int:
@@ -161,36 +165,46 @@ def similarity(a: bytes, b: bytes) -> float:
     return shared / max(1, len(x) + len(y) - shared)
 
 
-def candidates(sketched: DataFrame) -> DataFrame:
-    """Pairs ``text_key, leader`` of texts that share a band bucket."""
-    texts = sketched.dropDuplicates(["text_key"])
-    members = texts.select("text_key", F.explode("bands").alias("bucket"))
+def bucket_members(sketched: DataFrame) -> DataFrame:
+    """``text_key, bucket`` of every different text and band."""
+    return sketched.dropDuplicates(["text_key"]).select("text_key", F.explode("bands").alias("bucket"))
+
+
+def with_leaders(members: DataFrame) -> DataFrame:
+    """``members`` of buckets with two texts or more, and up to four ``leaders`` of the bucket."""
     one, other = F.xxhash64("text_key", "bucket"), F.xxhash64("bucket", "text_key")
     chosen = F.array_distinct(
         F.array(*[pick("text_key", order) for order in (one, other) for pick in (F.min_by, F.max_by)])
     )
     # The leaders are dealt out anew, so that both sides of the join are
     # shuffled for it: adaptive execution can then split a very full bucket.
-    leaders = members.groupBy("bucket").agg(chosen.alias("leaders")).filter("size(leaders) > 1").hint("rebalance")
-    met = members.join(leaders, "bucket").select("text_key", F.explode("leaders").alias("leader"))
+    leaders = members.groupBy("bucket").agg(chosen.alias("leaders"), F.count("*").alias("n_texts"))
+    return members.join(leaders.filter("size(leaders) > 1").hint("rebalance"), "bucket")
+
+
+def candidates(led: DataFrame) -> DataFrame:
+    """Pairs ``text_key, leader`` of texts that share a band bucket."""
+    met = led.select("text_key", F.explode("leaders").alias("leader"))
     pair = [F.greatest("text_key", "leader").alias("text_key"), F.least("text_key", "leader").alias("leader")]
     return met.filter("text_key != leader").select(*pair).distinct()
 
 
-def verified_links(docs: DataFrame, sketched: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a, b`` of text keys whose shingle multisets are at least ``threshold`` alike."""
+def known_shingles(docs: DataFrame, sketched: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The multisets of all texts in ``pairs``, each taken from one document."""
+    keys = pairs.select("text_key").union(pairs.select("leader")).distinct()
+    holders = sketched.join(keys, "text_key", "left_semi").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
+    texts = id_and_text(docs).join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
+    return multisets(texts.select("text"))
+
+
+def verified_links(pairs: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs``, as ``a, b``, whose shingle multisets are at least ``threshold`` alike."""
 
     def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             linked = [similarity(x, y) >= threshold for x, y in zip(batch["own"], batch["other"])]
             yield batch.loc[linked, ["text_key", "leader"]].set_axis(["a", "b"], axis=1)
 
-    pairs = stored(candidates(sketched))
-    # One document for each text that takes part.
-    keys = pairs.select("text_key").union(pairs.select("leader")).distinct()
-    holders = sketched.join(keys, "text_key", "left_semi").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    texts = id_and_text(docs).join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
-    known = stored(multisets(texts.select("text")))
     return (
         pairs.join(known.withColumnRenamed("shingles", "own"), "text_key")
         .join(known.select(F.col("text_key").alias("leader"), F.col("shingles").alias("other")), "leader")
@@ -199,6 +213,85 @@ def verified_links(docs: DataFrame, sketched: DataFrame, threshold: float) -> Da
     )
 
 
+def joining_links(
+    seekers: list[bytes], seeker_groups: np.ndarray, others: list[bytes], other_groups: np.ndarray, threshold: float
+) -> list[tuple[int, int]]:
+    """Pairs of groups that a seeker and another text tie, without pairs that earlier ones imply."""
+    sizes = np.array([len(own) // 4 for own in others])
+    order = np.argsort(sizes, kind="stable")
+    sizes, other_groups = sizes[order], other_groups[order]
+    ends = np.append(0, np.cumsum(sizes))
+    vocabulary, numbers = np.unique(np.frombuffer(b"".join(others[i] for i in order), "<u4"), return_inverse=True)
+    names, labels = np.unique(np.append(seeker_groups, other_groups), return_inverse=True)
+    # What each group has been joined to so far.
+    joined = np.arange(len(names))
+    seeker_labels, other_labels = labels[: len(seekers)], labels[len(seekers) :]
+    held = np.zeros(len(vocabulary) + 1, bool)
+    links = []
+    for own, label in zip(seekers, seeker_labels):
+        values = np.frombuffer(own, "<u4")
+        # Texts of very different sizes cannot be alike enough.
+        first = np.searchsorted(sizes, int(len(values) * threshold))
+        last = np.searchsorted(sizes, int(len(values) / threshold) + 1, "right")
+        apart = joined[other_labels[first:last]] != joined[label]
+        if not apart.any():
+            continue
+        places = np.searchsorted(vocabulary, values)
+        places = places[vocabulary[np.minimum(places, len(vocabulary) - 1)] == values]
+        held[places] = True
+        running = np.append(0, np.cumsum(held[numbers[ends[first] : ends[last]]], dtype=np.int64))
+        held[places] = False
+        shared = np.diff(running[ends[first : last + 1] - ends[first]])
+        alike = shared / np.maximum(1, len(values) + sizes[first:last] - shared) >= threshold
+        for other in np.unique(other_labels[first:last][alike & apart]):
+            if joined[other] != joined[label]:
+                links.append((int(names[label]), int(names[other])))
+                joined[joined == joined[other]] = joined[label]
+    return links
+
+
+def links_between_groups(led: DataFrame, known: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` of groups that two texts of one bucket tie, neither of them a leader.
+
+    ``labels`` gives the group (``component``) of a text (``vertex``); a text
+    without one is a group by itself.
+    """
+    texts = known.select("text_key", F.length("shingles").cast("long").alias("bytes")).join(
+        labels.withColumnRenamed("vertex", "text_key"), "text_key", "left"
+    )
+    texts = texts.select("text_key", "bytes", F.coalesce("component", "text_key").alias("group"))
+    unmet = led.filter("n_texts > size(leaders) + 1 AND NOT array_contains(leaders, text_key)")
+    unmet = stored(unmet.select("text_key", "bucket").join(texts, "text_key"))
+    groups = unmet.groupBy("bucket", "group").agg(F.sum("bytes").alias("bytes"))
+    # Texts of a bucket's largest group need no comparison with each other:
+    # all others seek through the whole bucket.
+    buckets = groups.groupBy("bucket").agg(
+        F.max_by("group", F.struct("bytes", "group")).alias("largest"),
+        F.ceil(F.sum("bytes") / PART_BYTES).alias("parts"),
+        F.ceil((F.sum("bytes") - F.max("bytes")) / PART_BYTES).alias("seeker_parts"),
+    )
+    mixed = unmet.join(buckets.filter("seeker_parts > 0").hint("rebalance"), "bucket")
+
+    def dealt(rows: DataFrame, seeks: bool, own: str, across: str) -> DataFrame:
+        """Each text in one part of its own side, once for every part of the other side."""
+        part, every = F.pmod(F.xxhash64("text_key"), F.col(own)), F.explode(F.sequence(F.lit(0), F.col(across) - 1))
+        return rows.select("text_key", "group", "bucket", F.lit(seeks).alias("seeks"), part.alias(own), every.alias(across))
+
+    seekers = dealt(mixed.filter("group != largest"), True, "seeker_parts", "parts")
+    sides = seekers.unionByName(dealt(mixed, False, "parts", "seeker_parts"))
+
+    def compare(side: pd.DataFrame) -> pd.DataFrame:
+        seeks = side["seeks"].to_numpy()
+        one, two = side[seeks], side[~seeks]
+        links = []
+        if len(one) and len(two):
+            groups = one["group"].to_numpy(), two["group"].to_numpy()
+            links = joining_links(list(one["shingles"]), groups[0], list(two["shingles"]), groups[1], threshold)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return sides.join(known, "text_key").groupBy("bucket", "seeker_parts", "parts").applyInPandas(compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``doc_id, group_id`` for every document: its group's smallest ``doc_id``.
 
@@ -208,10 +301,17 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     rows stay, other columns are left out, an empty table gives no rows.
     """
     sketched = stored(sketches(docs))
-    labels = connected_components(verified_links(docs, sketched, threshold))
-    ids = sketched.select("doc_id", "text_key")
-    grouped = ids.join(labels.withColumnRenamed("vertex", "text_key"), "text_key", "left").select(
-        "doc_id", F.coalesce("component", "text_key").alias("_group")
+    led = stored(with_leaders(bucket_members(sketched)))
+    pairs = stored(candidates(led))
+    known = stored(known_shingles(docs, sketched, pairs))
+    labels = stored(connected_components(verified_links(pairs, known, threshold)))
+    joined = connected_components(links_between_groups(led, known, labels, threshold))
+    grouped = (
+        sketched.select("doc_id", "text_key")
+        .join(labels.withColumnRenamed("vertex", "text_key"), "text_key", "left")
+        .select("doc_id", F.coalesce("component", "text_key").alias("vertex"))
+        .join(joined, "vertex", "left")
+        .select("doc_id", F.coalesce("component", "vertex").alias("_group"))
     )
     grouped = stored(grouped)
     firsts = grouped.groupBy("_group").agg(F.min("doc_id").alias("group_id")).hint("rebalance")
