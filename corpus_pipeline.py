@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.llm import decontamination, near_duplicates, packing, quality, queries, suffix_index
-from cardpulse.llm.frames import table, use_checkpoint_folder
+from cardpulse.llm.frames import stored, table, use_checkpoint_folder
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row in ``_row``, whatever its ``doc_id``.
+
+    The rows are stored, because numbers given anew could differ.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,10 +31,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    later = groups.filter(~F.col("doc_id").eqNullSafe(F.col("group_id"))).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """The first document of each near-duplicate group: one row, also where rows share a ``doc_id`` or have none."""
+    rows = numbered(docs)
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    grouped = groups.select(F.col("doc_id").alias("_row"), "group_id").join(rows.select("_row", "doc_id"), "_row")
+    firsts = grouped.groupBy("group_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
