@@ -46,9 +46,12 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any benchmark item."""
-    leaks = decontamination.benchmark_matches(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents without any benchmark item, judged row by row."""
+    rows = numbered(docs)
+    numbered_texts = rows.select(F.col("_row").alias("doc_id"), "text")
+    found = decontamination.benchmark_matches(numbered_texts, table(spark, sf_dir, "benchmark"))
+    leaks = found.select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
