@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.llm.frames import id_and_text, with_null_ids
+from cardpulse.llm.frames import NO_ID, id_and_text, with_null_ids
 
 WORD = re.compile(r"\w+")
 # Edits allowed, as a share of the item's characters.
@@ -66,14 +66,20 @@ class Item:
 
 
 class Matcher:
+    """Looks for item texts; each different text is searched for once, for all ids that have it."""
+
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
         import ahocorasick
 
-        self.items = {item_id: Item(text, int(len(text) * error_rate)) for item_id, text in items}
+        ids: dict[str, list[int]] = {}
+        for item_id, text in items:
+            ids.setdefault(text, []).append(item_id)
+        self.ids = list(ids.values())
+        self.items = [Item(text, int(len(text) * error_rate)) for text in ids]
         owners: dict[str, list[tuple[int, int]]] = {}
-        for item_id, item in self.items.items():
+        for number, item in enumerate(self.items):
             for offset, piece in pieces(item.text, item.budget):
-                owners.setdefault(piece, []).append((item_id, offset))
+                owners.setdefault(piece, []).append((number, offset))
         self.automaton = ahocorasick.Automaton()
         for piece, places in owners.items():
             self.automaton.add_word(piece, (len(piece), places))
@@ -85,18 +91,20 @@ class Matcher:
         tried: set[tuple[int, int]] = set()
         found: dict[int, tuple[int, int, int]] = {}
         for last, (size, places) in self.automaton.iter(text):
-            for item_id, offset in places:
-                item = self.items[item_id]
+            for number, offset in places:
+                item = self.items[number]
                 start = last + 1 - size - offset
-                if (item_id, start) in tried or (item_id in found and not found[item_id][0]):
+                if (number, start) in tried or (number in found and not found[number][0]):
                     continue
-                tried.add((item_id, start))
+                tried.add((number, start))
                 low = max(0, start - item.budget)
                 distance, end = item.best(text[low : start + len(item.text) + item.budget])
-                if distance <= item.budget and (item_id not in found or distance < found[item_id][0]):
-                    found[item_id] = (distance, max(0, low + end - len(item.text)), low + end)
-        for item_id, (distance, start, end) in found.items():
-            yield item_id, distance, text.count(" ", 0, start), text.count(" ", 0, end) + 1
+                if distance <= item.budget and (number not in found or distance < found[number][0]):
+                    found[number] = (distance, max(0, low + end - len(item.text)), low + end)
+        for number, (distance, start, end) in found.items():
+            words = text.count(" ", 0, start), text.count(" ", 0, end) + 1
+            for item_id in self.ids[number]:
+                yield item_id, distance, *words
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
@@ -106,20 +114,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     and item at its best place, with the range of words it covers. Clean
     documents have no row. Null texts and items without words match nothing, a
     repeated item is found once, a repeated document each time it occurs.
+    Different texts with one ``item_id``, or without any, are items of their own.
     """
-    items = (
-        benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-        .dropna()
-        .distinct()
-    )
+
+    def normalise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.rename(columns={"doc_id": "item_id"}).assign(text=batch["text"].map(normal))
+
+    named = id_and_text(benchmark.withColumnRenamed("item_id", "doc_id"))
+    items = named.mapInPandas(normalise, "item_id long, text string").filter("text != ''").distinct()
     # Each block of items has a bounded size; all of them are looked for.
     total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     n_blocks = total // BLOCK_CHARACTERS + 1
     texts = id_and_text(docs)
     found = None
     for block in range(n_blocks):
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
-        wanted = sorted({(item_id, own) for item_id, text in rows if (own := normal(text))})
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).collect()
+        wanted = sorted((item_id, text) for item_id, text in rows)
         shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
@@ -134,4 +145,4 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
 
         part = texts.mapInPandas(search, MATCHES)
         found = part if found is None else found.unionByName(part)
-    return with_null_ids(found)
+    return with_null_ids(found).withColumn("item_id", F.nullif(F.col("item_id"), F.lit(NO_ID))).select(*found.columns)

@@ -34,3 +34,15 @@ def test_finds_items_with_few_edits_and_leaves_others(spark):
     assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(1, 7, 0), (2, 7, 2)}
     assert {(r.start, r.end) for r in found if r.doc_id == 1} == {(50, 80)}
     assert decontamination.benchmark_matches(documents, benchmark.limit(0)).count() == 0
+
+
+def test_finds_every_text_of_an_item_id(spark, monkeypatch):
+    one, two, three = (prose(seed, 30) for seed in (60, 61, 62))
+    documents = spark.createDataFrame([(i, text) for i, text in enumerate((one, two, three))], "doc_id long, text string")
+    items = [(0, one), (0, two), (0, two.upper()), (5, two), (None, three), (None, one)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for size in (decontamination.BLOCK_CHARACTERS, 200):
+        monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", size)
+        found = decontamination.benchmark_matches(documents, benchmark).collect()
+        pairs = sorted(((r.doc_id, r.item_id) for r in found), key=str)
+        assert pairs == [(0, 0), (0, None), (1, 0), (1, 5), (2, None)]
