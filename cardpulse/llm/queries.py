@@ -83,9 +83,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, by its id."""
-    docs = table(spark, folder, "documents").select("doc_id", "n_chars")
-    return sharding.assign_shards(docs, "doc_id", SHARDS)
+    """Every document with all its columns and its shard, by its id."""
+    return sharding.assign_shards(table(spark, folder, "documents"), "doc_id", SHARDS)
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

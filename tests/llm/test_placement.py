@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardpulse.llm import nearest, sharding, url_filter
+from cardpulse.llm import nearest, queries, sharding, url_filter
 
 
 def test_shards_are_even_and_few_slots_move():
@@ -60,3 +60,13 @@ def test_vector_search_finds_nine_in_ten(spark):
         scores[query] = -np.inf
         hits += len(set(np.argsort(-scores)[:10]) & set(found[found.query_id == query].vec_id))
     assert (found.groupby("query_id").size() == 10).all() and hits / 600 >= 0.9
+
+
+def test_placed_documents_keep_their_columns_and_can_be_read_back(spark, odd_documents, scratch):
+    odd_documents.write.parquet(f"{scratch}/documents.parquet")
+    placed = queries.shard_assignment(spark, scratch)
+    assert placed.columns == [*odd_documents.columns, "shard_slot", "shard"]
+    sharding.write_shards(placed, f"{scratch}/shards")
+    written = spark.read.parquet(f"{scratch}/shards").select(placed.columns)
+    assert sorted(written.collect(), key=str) == sorted(placed.collect(), key=str)
+    assert sorted(written.select(odd_documents.columns).collect(), key=str) == sorted(odd_documents.collect(), key=str)
