@@ -36,6 +36,13 @@ def _dependencies(name: str, seen: list[str]) -> None:
                 seen.append(dep)
 
 
+def building_blocks(name: str) -> list[str]:
+    """The statements that ``name`` builds on, directly or through others, in the order to state them."""
+    found: list[str] = []
+    _dependencies(name, found)
+    return found
+
+
 def _body(name: str) -> str:
     lines = [line for line in _text(name).splitlines() if not line.strip().startswith("--")]
     return "\n".join(lines).strip().rstrip(";")
@@ -44,8 +51,7 @@ def _body(name: str) -> str:
 def report_sql(name: str, config: ReportConfig = DEFAULT_CONFIG, rng: ReportRange | None = None) -> str:
     """The SQL statement of report ``name``, with its building blocks inlined."""
     rng = rng or resolve_range(config)
-    deps: list[str] = []
-    _dependencies(name, deps)
+    deps = building_blocks(name)
     body = _body(name)
     if deps:
         ctes = ",\n".join(f"{dep} AS (\n{_body(dep)}\n)" for dep in deps)
