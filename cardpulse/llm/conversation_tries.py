@@ -52,7 +52,10 @@ def prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     starts = steps.select("conv_id").union(conversations.select(F.col("conv_id").cast("long"))).distinct()
     starts = starts.selectExpr("conv_id", "0 AS step", "0L AS turn", "'' AS role", "'' AS text")
     order = ["conv_id", "step", F.col("turn").asc_nulls_first(), "role", "text"]
-    ordered = steps.unionByName(starts).filter("conv_id IS NOT NULL").repartition("conv_id").sortWithinPartitions(*order)
+    # Dealt out by a hash of the id: by the id itself, Spark would trust the parts of
+    # the union to be dealt out alike already, which adaptive execution can undo.
+    dealt = steps.unionByName(starts).filter("conv_id IS NOT NULL").repartition(F.xxhash64("conv_id"))
+    ordered = dealt.sortWithinPartitions(*order)
     ordered = ordered.select("conv_id", "step", "role", "text", F.regexp_count("text", F.lit(WORDS)).alias("words"))
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
