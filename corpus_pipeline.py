@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.llm import decontamination, near_duplicates, packing, quality, queries, suffix_index
-from cardpulse.llm.frames import stored, table, use_checkpoint_folder
+from cardpulse.llm.frames import table, use_checkpoint_folder
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for every row in ``_row``, whatever its ``doc_id``.
+def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for the id and text of every row, and the name of that column, which no other has.
 
-    The rows are stored, because numbers given anew could differ.
+    Rows share a number only if both are equal, so whatever is decided by text can be told by it.
     """
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    name = "row_key"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.xxhash64("doc_id", "text")), name
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,11 +35,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each near-duplicate group: one row, also where rows share a ``doc_id`` or have none."""
-    rows = numbered(docs)
-    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
-    grouped = groups.select(F.col("doc_id").alias("_row"), "group_id").join(rows.select("_row", "doc_id"), "_row")
-    firsts = grouped.groupBy("group_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
-    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
+    rows, key = keyed(docs)
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col(key).alias("doc_id"), "text")).distinct()
+    own_ids = rows.select(F.col(key).alias("key"), F.col("doc_id").alias("own_id")).distinct()
+    grouped = groups.join(own_ids, groups["doc_id"] == own_ids["key"])
+    firsts = grouped.groupBy("group_id").agg(F.min(F.struct("own_id", "key")).alias("first")).select(F.col("first.key").alias(key))
+    return rows.dropDuplicates([key]).join(firsts, key, "left_semi").select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +51,10 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark item, judged row by row."""
-    rows = numbered(docs)
-    numbered_texts = rows.select(F.col("_row").alias("doc_id"), "text")
-    found = decontamination.benchmark_matches(numbered_texts, table(spark, sf_dir, "benchmark"))
-    leaks = found.select(F.col("doc_id").alias("_row")).distinct()
-    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
+    rows, key = keyed(docs)
+    texts = rows.select(F.col(key).alias("doc_id"), "text")
+    found = decontamination.benchmark_matches(texts, table(spark, sf_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
