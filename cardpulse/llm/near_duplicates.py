@@ -11,11 +11,12 @@ Texts that agree in a band of slots are candidates, and candidates are verified
 on their whole shingle multisets. This takes two steps, so that a large group
 of copies costs little. Each band bucket has a leader. First every text meets
 the leader of most of its buckets, then the next one if the first was not alike,
-and so on; the verified links are joined into groups, and most copies find their
+and so on; it joins the group of the leader it finds, and most copies find their
 group here. Then the texts of a bucket that are still in different groups are
 compared with each other, in parts of bounded size that are spread over the
 tasks, and only links that join two groups are returned. So any two texts that
-share a bucket are either compared or in one group already.
+share a bucket are either compared or in one group already. The links of both
+steps together give the final groups.
 """
 
 from __future__ import annotations
@@ -258,19 +259,31 @@ def links_to_leaders(met: DataFrame, known: DataFrame, threshold: float) -> Data
     return reduce(DataFrame.union, links)
 
 
-def links_between_groups(texts: DataFrame, known: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a, b`` of groups that two texts of one bucket tie and that no leader has tied.
+def found_groups(links: DataFrame) -> DataFrame:
+    """``text_key, found``: the leader of the leader that a text is alike, or that leader if it has none itself.
 
-    ``labels`` gives the group (``component``) of a text (``vertex``); a text
-    without one is a group by itself and has met all its leaders.
+    Leaders come earlier in a fixed order, so this finds the heart of most groups without following the links any further.
+    """
+    nearest = links.groupBy(F.col("a").alias("text_key")).agg(F.min_by("b", F.xxhash64("b")).alias("leader"))
+    above = nearest.select(F.col("text_key").alias("leader"), F.col("leader").alias("next"))
+    return nearest.join(above, "leader", "left").select("text_key", F.coalesce("next", "leader").alias("found"))
+
+
+def links_between_groups(texts: DataFrame, known: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` of groups that two texts of one bucket tie, where ``links`` to leaders don't already.
+
+    A group is named by one of its texts. A text without a link is a group by
+    itself and has met all its leaders.
     """
     sizes = known.select("text_key", F.length("shingles").cast("long").alias("bytes"))
-    grouped = texts.join(sizes, "text_key").join(labels.withColumnRenamed("vertex", "text_key"), "text_key", "left")
+    groups = found_groups(links)
+    heads = groups.select(F.col("found").alias("text_key"), F.col("found").alias("head")).distinct()
+    grouped = texts.join(sizes, "text_key").join(groups, "text_key", "left").join(heads, "text_key", "left")
     unmet = grouped.select(
         "text_key",
         "bytes",
-        F.coalesce("component", "text_key").alias("group"),
-        F.col("component").isNotNull().alias("linked"),
+        F.coalesce("found", "text_key").alias("group"),
+        F.coalesce("found", "head").isNotNull().alias("linked"),
         F.explode("bands").alias("bucket"),
     )
     unmet = stored(unmet)
@@ -320,16 +333,13 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     texts = sketched.dropDuplicates(["text_key"]).select("text_key", "bands")
     met = stored(leaders_met(texts))
     known = stored(known_shingles(docs, sketched, met.select("text_key")))
-    labels = stored(connected_components(links_to_leaders(met, known, threshold)))
-    joined = connected_components(links_between_groups(texts, known, labels, threshold))
-    grouped = (
+    links = links_to_leaders(met, known, threshold)
+    labels = connected_components(links.union(links_between_groups(texts, known, links, threshold)))
+    grouped = stored(
         sketched.select("doc_id", "text_key")
         .join(labels.withColumnRenamed("vertex", "text_key"), "text_key", "left")
-        .select("doc_id", F.coalesce("component", "text_key").alias("vertex"))
-        .join(joined, "vertex", "left")
-        .select("doc_id", F.coalesce("component", "vertex").alias("_group"))
+        .select("doc_id", F.coalesce("component", "text_key").alias("_group"))
     )
-    grouped = stored(grouped)
     firsts = grouped.groupBy("_group").agg(F.min("doc_id").alias("group_id")).hint("rebalance")
     return with_null_ids(grouped.join(firsts, "_group").select("doc_id", "group_id")).withColumn(
         "group_id", F.nullif(F.col("group_id"), F.lit(-(2**63)))
