@@ -153,3 +153,13 @@ def clean_transactions(source: Source, config: ReportConfig) -> DataFrame:
     """Exported, positive, non-AUTH transactions of the reported merchants, without testers."""
     return clean_transactions_from(source.table("export_transactions"), source_tester_ids(source, config), config)
 
+
+def clean_activity(source: Source, config: ReportConfig) -> DataFrame:
+    """Clean transactions in which exact copies of export rows still stand side by side.
+
+    For reports that only ask who was active when: copies cannot change a
+    distinct count of users or a first day, and merging them would shuffle
+    every export row by nine columns.
+    """
+    kept = txn_ops.drop_feed(txn_ops.qualifying_exports(source.table("export_transactions"), config), config)
+    return txn_ops.clean_columns(txn_ops.without_testers(kept, source_tester_ids(source, config)), config)

@@ -13,7 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.config import DEFAULT_CONFIG, ReportConfig, resolve_range
-from cardpulse.plans import archive, datasets, estimates, forecast, groups, incremental, jobs, lapse, quality
+from cardpulse.plans import (
+    alerts,
+    archive,
+    datasets,
+    erasure,
+    estimates,
+    forecast,
+    groups,
+    incremental,
+    jobs,
+    lapse,
+    members,
+    quality,
+)
 from cardpulse.plans import transaction_reports as tx
 from cardpulse.plans import user_reports as ur
 from cardpulse.session import shared_dir
@@ -45,6 +58,11 @@ def _store(spark: SparkSession) -> SnapshotStore:
     return SnapshotStore(spark, shared_dir(spark, "snapshots"))
 
 
+def _activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean transactions for reports on who was active when, which copies cannot change."""
+    return datasets.clean_activity(_source(spark, folder), _config())
+
+
 def _open_range(config: ReportConfig):
     """No bounds and no channel filter: the fallback dates, all channels."""
     return resolve_range(config, start=None, end=None, channels=())
@@ -156,12 +174,12 @@ def transactions_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_users_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users with a clean transaction per month and merchant in the default range."""
-    return tx.active_users_by_month(clean_transactions(spark, folder), resolve_range(_config()))
+    return tx.active_users_by_month(_activity(spark, folder), resolve_range(_config()))
 
 
 def active_users_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly active users per merchant with the previous month's value and the change."""
-    monthly = tx.active_users_by_month(clean_transactions(spark, folder), _open_range(_config()))
+    monthly = tx.active_users_by_month(_activity(spark, folder), _open_range(_config()))
     return tx.active_users_month_over_month(monthly)
 
 
@@ -183,7 +201,7 @@ def monthly_spend_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_active_users_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct users with a clean transaction per day and merchant."""
-    return tx.daily_active_users_by_merchant(clean_transactions(spark, folder))
+    return tx.daily_active_users_by_merchant(_activity(spark, folder))
 
 
 def merchant_spend_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,13 +240,13 @@ def users_with_many_loyalty_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_merchant_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users with clean transactions at both merchants of each merchant pair."""
-    return tx.cross_merchant_users(clean_transactions(spark, folder))
+    return tx.cross_merchant_users(_activity(spark, folder))
 
 
 def signup_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Active users per sign-up month and transaction month."""
     source = _source(spark, folder)
-    clean = datasets.clean_transactions(source, _config())
+    clean = datasets.clean_activity(source, _config())
     return tx.signup_cohort_activity(clean, source.table("users"))
 
 
@@ -308,12 +326,12 @@ def transactions_with_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_users_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct users per month and merchant, within 5%."""
-    return estimates.approx_active_users_by_month(clean_transactions(spark, folder), _config())
+    return estimates.approx_active_users_by_month(_activity(spark, folder), _config())
 
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct users per day and merchant, within 5%."""
-    return estimates.approx_daily_active_users(clean_transactions(spark, folder))
+    return estimates.approx_daily_active_users(_activity(spark, folder))
 
 
 def approx_distinct_fingerprints_by_issuer(spark: SparkSession, folder: str) -> DataFrame:
@@ -489,7 +507,7 @@ def identity_user_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of users tied by a partner identity or a merchant loyalty account."""
     shared_dir(spark)
     source = _source(spark, folder)
-    return groups.identity_user_groups(source.table("users"), datasets.clean_transactions(source, _config()))
+    return groups.identity_user_groups(source.table("users"), datasets.clean_activity(source, _config()))
 
 
 # Stored tables kept current by merging
@@ -527,7 +545,7 @@ def payment_card_link_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def merchant_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Per merchant and first-purchase month, the cohort's users active again in later months."""
-    return tx.merchant_retention_by_cohort(clean_transactions(spark, folder))
+    return tx.merchant_retention_by_cohort(_activity(spark, folder))
 
 
 def consent_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -537,4 +555,50 @@ def consent_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per merchant and day, users whose first clean transaction there falls on that day."""
-    return tx.new_users_by_day(clean_transactions(spark, folder))
+    return tx.new_users_by_day(_activity(spark, folder))
+
+
+# Take-up of cards and links
+
+
+def onboarding_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How far users get per sign-up month and channel: consent, payment card, linked card, purchase."""
+    return members.onboarding_funnel(_source(spark, folder), _config())
+
+
+def links_lost_to_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    """When active loyalty cards lose their last working payment card to expiry, per month and merchant."""
+    return members.links_lost_to_expiry(_source(spark, folder), _config())
+
+
+def linked_member_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers and spend of members with a linked loyalty card against members without one."""
+    return members.linked_member_spend(_source(spark, folder), _config())
+
+
+def transaction_user_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely user of each clean transaction without a known one, from its loyalty account."""
+    return members.transaction_user_recovery(_source(spark, folder), _config())
+
+
+# Alerts
+
+
+def implausible_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean transactions of more than a thousand times the merchant's median."""
+    return alerts.implausible_spend(clean_transactions(spark, folder), _config())
+
+
+def export_feed_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported rows per merchant and day, with days that are far off the same weekday before."""
+    return alerts.export_feed_alerts(_source(spark, folder), _config())
+
+
+# Erasure
+
+
+def user_data_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the tables that hold personal data, erase the testers from the stored copies and report the rows removed."""
+    source, store = _source(spark, folder), _store(spark)
+    erasure.store_tables(source, store)
+    return erasure.erase_users(source.source_id, quality.tester_users(source, _config()), store)

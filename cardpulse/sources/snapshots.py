@@ -70,6 +70,8 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Snapshot folders written by this object, the only ones it may delete.
+        self._written: set[str] = set()
 
     @property
     def manifest_path(self) -> str:
@@ -96,6 +98,7 @@ class SnapshotStore:
         """
         built_at = built_at or utc_now()
         path = self.folder(dataset, source_id, as_of, built_at)
+        self._written.add(path)
         counts, schemas = {}, {}
 
         def read(name: str) -> DataFrame:
@@ -169,5 +172,14 @@ class SnapshotStore:
         self._publish(snapshot)
         return snapshot
 
+    def discard(self, path: str) -> bool:
+        """Delete the folder of a snapshot that this object has written; leave any other alone and return False."""
+        if path not in self._written:
+            return False
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        deleted = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._written.discard(path)
+        return deleted
+
     def is_fresh(self, snapshot: Snapshot | None, max_age: dt.timedelta, now: dt.datetime | None = None) -> bool:
         return snapshot is not None and snapshot.age(now or utc_now()) <= max_age

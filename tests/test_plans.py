@@ -71,3 +71,21 @@ def test_top_k_is_limited_before_the_shuffle(spark):
     df = reports.top_spenders_by_merchant(spark, data_folder("sf0.01"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "active_users_by_month",
+        "active_users_month_over_month",
+        "daily_active_users_by_merchant",
+        "cross_merchant_users",
+        "signup_cohort_activity",
+        "merchant_retention_by_cohort",
+        "new_users_by_day",
+    ],
+)
+def test_distinct_users_are_counted_without_merging_copies(spark, name):
+    # Copies are told by the export time too, so a plan that merges them groups by it.
+    plan = _plan(getattr(reports, name)(spark, data_folder("sf0.01")))
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "created_at" in line]
