@@ -9,21 +9,18 @@ is followed only while it can still lower a slot.
 
 Texts that agree in a band of slots are candidates, and candidates are verified
 on their whole shingle multisets. This takes two steps, so that a large group
-of copies costs little. Each band bucket has a leader. First every text meets
-the leader of most of its buckets, then the next one if the first was not alike,
-and so on; it joins the group of the leader it finds, and most copies find their
+of copies costs little. First each text of a band bucket meets up to four
+leaders, and the verified links are joined into groups; most copies find their
 group here. Then the texts of a bucket that are still in different groups are
 compared with each other, in parts of bounded size that are spread over the
 tasks, and only links that join two groups are returned. So any two texts that
-share a bucket are either compared or in one group already. The links of both
-steps together give the final groups.
+share a bucket are either compared or in one group already.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -40,8 +37,8 @@ SIMILARITY = 0.8
 # A pair at the similarity of 0.8 shares a band with probability 0.9994, one at
 # 0.5 with probability 0.14.
 BANDS, ROWS = 40, 8
-# Leaders that a text meets one after the other; the rest it meets at once.
-MET_ALONE = 2
+# Texts of a band bucket that all others of the bucket meet first.
+LEADERS = 4
 TEXTS_AT_A_TIME, SHINGLES_AT_A_TIME = 256, 20_000
 # Bytes of shingles on either side of a comparison of many texts with many.
 PART_BYTES = 8_000_000
@@ -170,26 +167,32 @@ def similarity(a: bytes, b: bytes) -> float:
     return shared / max(1, len(x) + len(y) - shared)
 
 
-def leaders_met(texts: DataFrame) -> DataFrame:
-    """``text_key, leaders`` of every text that shares a band bucket with another; a leader of all its buckets has none.
+def bucket_members(sketched: DataFrame) -> DataFrame:
+    """``text_key, bucket`` of every different text and band."""
+    return sketched.dropDuplicates(["text_key"]).select("text_key", F.explode("bands").alias("bucket"))
 
-    The leader of a bucket is the text that comes first in a fixed order. A
-    text's leaders are listed by the number of buckets in which it meets them.
-    """
-    members = texts.select("text_key", F.explode("bands").alias("bucket"))
+
+def with_leaders(members: DataFrame) -> DataFrame:
+    """``members`` of buckets with two texts or more, and up to four ``leaders`` of the bucket."""
+    # The same few orders for all buckets: texts that share many buckets then share their leaders.
+    firsts = [F.min_by("text_key", F.xxhash64("text_key", F.lit(order))) for order in range(LEADERS)]
+    chosen = F.array_distinct(F.array(*firsts))
     # The leaders are dealt out anew, so that both sides of the join are
     # shuffled for it: adaptive execution can then split a very full bucket.
-    leaders = members.groupBy("bucket").agg(
-        F.min_by("text_key", F.xxhash64("text_key")).alias("leader"), F.count("*").alias("n_texts")
-    )
-    led = members.join(leaders.filter("n_texts > 1").hint("rebalance"), "bucket")
-    times = led.groupBy("text_key", "leader").agg((-F.count("*")).alias("times"))
-    other = F.when(F.col("leader") != F.col("text_key"), F.struct("times", "leader"))
-    return times.groupBy("text_key").agg(F.array_sort(F.collect_list(other))["leader"].alias("leaders"))
+    leaders = members.groupBy("bucket").agg(chosen.alias("leaders"), F.count("*").alias("n_texts"))
+    return members.join(leaders.filter("n_texts > 1").hint("rebalance"), "bucket")
+
 
+def candidates(led: DataFrame) -> DataFrame:
+    """Pairs ``text_key, leader`` of texts that share a band bucket."""
+    met = led.select("text_key", F.explode("leaders").alias("leader"))
+    pair = [F.greatest("text_key", "leader").alias("text_key"), F.least("text_key", "leader").alias("leader")]
+    return met.filter("text_key != leader").select(*pair).distinct()
 
-def known_shingles(docs: DataFrame, sketched: DataFrame, keys: DataFrame) -> DataFrame:
-    """The multisets of the texts in ``keys``, each taken from one document."""
+
+def known_shingles(docs: DataFrame, sketched: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The multisets of all texts in ``pairs``, each taken from one document."""
+    keys = pairs.select("text_key").union(pairs.select("leader")).distinct()
     holders = sketched.join(keys, "text_key", "left_semi").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     texts = id_and_text(docs).join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
     return multisets(texts.select("text"))
@@ -248,58 +251,27 @@ def joining_links(
     return links
 
 
-def links_to_leaders(met: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a, b`` of a text and the first of its leaders that is alike, or all such leaders after the first few."""
-    links = []
-    for turn in range(MET_ALONE + 1):
-        now = F.slice("leaders", F.lit(turn + 1), F.lit(1) if turn < MET_ALONE else F.greatest(F.size("leaders"), F.lit(1)))
-        pairs = met.filter(F.size("leaders") > turn).select("text_key", F.explode(now).alias("leader"))
-        links.append(stored(verified_links(pairs, known, threshold)))
-        met = met.join(links[-1].select(F.col("a").alias("text_key")).distinct(), "text_key", "left_anti")
-    return reduce(DataFrame.union, links)
-
+def links_between_groups(led: DataFrame, known: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` of groups that two texts of one bucket tie, neither of them a leader.
 
-def found_groups(links: DataFrame) -> DataFrame:
-    """``text_key, found``: the leader of the leader that a text is alike, or that leader if it has none itself.
-
-    Leaders come earlier in a fixed order, so this finds the heart of most groups without following the links any further.
-    """
-    nearest = links.groupBy(F.col("a").alias("text_key")).agg(F.min_by("b", F.xxhash64("b")).alias("leader"))
-    above = nearest.select(F.col("text_key").alias("leader"), F.col("leader").alias("next"))
-    return nearest.join(above, "leader", "left").select("text_key", F.coalesce("next", "leader").alias("found"))
-
-
-def links_between_groups(texts: DataFrame, known: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a, b`` of groups that two texts of one bucket tie, where ``links`` to leaders don't already.
-
-    A group is named by one of its texts. A text without a link is a group by
-    itself and has met all its leaders.
+    ``labels`` gives the group (``component``) of a text (``vertex``); a text
+    without one is a group by itself.
     """
-    sizes = known.select("text_key", F.length("shingles").cast("long").alias("bytes"))
-    groups = found_groups(links)
-    heads = groups.select(F.col("found").alias("text_key"), F.col("found").alias("head")).distinct()
-    grouped = texts.join(sizes, "text_key").join(groups, "text_key", "left").join(heads, "text_key", "left")
-    unmet = grouped.select(
-        "text_key",
-        "bytes",
-        F.coalesce("found", "text_key").alias("group"),
-        F.coalesce("found", "head").isNotNull().alias("linked"),
-        F.explode("bands").alias("bucket"),
-    )
-    unmet = stored(unmet)
-    groups = unmet.groupBy("bucket", "group").agg(
-        F.sum("bytes").alias("bytes"), F.count("*").alias("n_texts"), F.max("linked").alias("linked")
+    texts = known.select("text_key", F.length("shingles").cast("long").alias("bytes")).join(
+        labels.withColumnRenamed("vertex", "text_key"), "text_key", "left"
     )
+    texts = texts.select("text_key", "bytes", F.coalesce("component", "text_key").alias("group"))
+    unmet = led.filter("n_texts > size(leaders) + 1 AND NOT array_contains(leaders, text_key)")
+    unmet = stored(unmet.select("text_key", "bucket").join(texts, "text_key"))
+    groups = unmet.groupBy("bucket", "group").agg(F.sum("bytes").alias("bytes"))
     # Texts of a bucket's largest group need no comparison with each other:
-    # all others seek through the whole bucket. Of two texts without a group,
-    # one leads the other, so they have met.
+    # all others seek through the whole bucket.
     buckets = groups.groupBy("bucket").agg(
         F.max_by("group", F.struct("bytes", "group")).alias("largest"),
         F.ceil(F.sum("bytes") / PART_BYTES).alias("parts"),
         F.ceil((F.sum("bytes") - F.max("bytes")) / PART_BYTES).alias("seeker_parts"),
-        (F.max("linked") | (F.sum("n_texts") > 2)).alias("open"),
     )
-    mixed = unmet.join(buckets.filter("open AND seeker_parts > 0").hint("rebalance"), "bucket")
+    mixed = unmet.join(buckets.filter("seeker_parts > 0").hint("rebalance"), "bucket")
 
     def dealt(rows: DataFrame, seeks: bool, own: str, across: str) -> DataFrame:
         """Each text in one part of its own side, once for every part of the other side."""
@@ -330,16 +302,19 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     rows stay, other columns are left out, an empty table gives no rows.
     """
     sketched = stored(sketches(docs))
-    texts = sketched.dropDuplicates(["text_key"]).select("text_key", "bands")
-    met = stored(leaders_met(texts))
-    known = stored(known_shingles(docs, sketched, met.select("text_key")))
-    links = links_to_leaders(met, known, threshold)
-    labels = connected_components(links.union(links_between_groups(texts, known, links, threshold)))
-    grouped = stored(
+    led = stored(with_leaders(bucket_members(sketched)))
+    pairs = stored(candidates(led))
+    known = stored(known_shingles(docs, sketched, pairs))
+    labels = stored(connected_components(verified_links(pairs, known, threshold)))
+    joined = connected_components(links_between_groups(led, known, labels, threshold))
+    grouped = (
         sketched.select("doc_id", "text_key")
         .join(labels.withColumnRenamed("vertex", "text_key"), "text_key", "left")
-        .select("doc_id", F.coalesce("component", "text_key").alias("_group"))
+        .select("doc_id", F.coalesce("component", "text_key").alias("vertex"))
+        .join(joined, "vertex", "left")
+        .select("doc_id", F.coalesce("component", "vertex").alias("_group"))
     )
+    grouped = stored(grouped)
     firsts = grouped.groupBy("_group").agg(F.min("doc_id").alias("group_id")).hint("rebalance")
     return with_null_ids(grouped.join(firsts, "_group").select("doc_id", "group_id")).withColumn(
         "group_id", F.nullif(F.col("group_id"), F.lit(-(2**63)))
