@@ -64,6 +64,35 @@ def address_of(url: Column) -> Column:
     return F.when(host_of(url) != "", F.xxhash64(host_of(url), F.rtrim(path_of(url), F.lit("/")), after_path))
 
 
+def without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    steps = F.aggregate(
+        F.split(path, "/"),
+        F.array().cast("array<string>"),
+        lambda taken, step: F.when(step == "..", F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(1))))
+        .when(step == ".", taken)
+        .otherwise(F.concat(taken, F.array(step))),
+    )
+    return F.array_join(steps, "/")
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The full url of a link ``target`` on the page ``url``; null where it leads to no web address."""
+    scheme, path = F.regexp_extract(url, r"(?s)^(.*?):", 1), path_of(url)
+    site = F.concat(scheme, F.lit("://"), host_of(url))
+    target_path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.when(path.contains("/"), F.regexp_extract(path, r"(?s)^(.*/)", 1)).otherwise(F.lit("/"))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), target)
+        .when((target == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), F.lit(None).cast("string"))
+        .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+        .when(target.startswith("#"), url)
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .when(target.startswith("/"), F.concat(site, without_dots(target_path), rest))
+        .otherwise(F.concat(site, without_dots(F.concat(folder, target_path)), rest))
+    )
+
+
 def first_fit(rules: Sequence[Rule], host: Column, path: Column, value: str) -> Column:
     """``value`` (an attribute) of the longest rule that fits; null if none does."""
     longest_first = sorted(rules, key=lambda rule: (-len(rule.address), rule.address))
@@ -72,13 +101,17 @@ def first_fit(rules: Sequence[Rule], host: Column, path: Column, value: str) ->
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Canonical links and redirects written in the pages themselves: ``a, b`` address numbers."""
+    """Canonical links and redirects written in the pages themselves: ``a, b`` address numbers.
+
+    Relative links are resolved against the page's own url; ``<base>`` tags are not read.
+    """
     targets = F.array(
         F.regexp_extract(F.regexp_extract("html", CANONICAL_TAG, 0), HREF, 1),
         F.regexp_extract(F.regexp_extract("html", REFRESH_TAG, 0), REFRESH_URL, 1),
     )
-    links = pages.select(address_of(F.col("url")).alias("a"), F.explode(targets).alias("_target"))
-    return links.select("a", address_of(F.col("_target")).alias("b")).dropna().distinct()
+    links = pages.select(F.col("url").cast("string").alias("url"), F.explode(targets).alias("target")).filter("target != ''")
+    own, target = address_of(F.col("url")), address_of(resolved(F.col("target"), F.col("url")))
+    return links.select(own.alias("a"), target.alias("b")).dropna().filter("a != b").distinct()
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule], links: DataFrame | None = None) -> DataFrame:

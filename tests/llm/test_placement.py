@@ -48,6 +48,35 @@ def test_aliases_inherit_blocks_unless_allowed(spark):
     }
 
 
+def test_relative_links(spark):
+    cases = [
+        ("http://a.org/x/y?q", "z", "http://a.org/x/z"),
+        ("http://a.org", "z?k=1#f", "http://a.org/z?k=1#f"),
+        ("http://a.org/x/y", "/p", "http://a.org/p"),
+        ("https://a.org/x", "//B.org/p", "https://B.org/p"),
+        ("http://a.org/x/y/w", "../../../p/./q", "http://a.org/p/q"),
+        ("http://a.org/x?q", "?k", "http://a.org/x?k"),
+        ("http://a.org/x?q", "#f", "http://a.org/x?q"),
+        ("http://a.org/x", "ftp://c.org/", "ftp://c.org/"),
+        ("http://a.org/x", "mailto:someone", None),
+        (None, "/p", None),
+    ]
+    rows = spark.createDataFrame(cases, "url string, target string, expected string")
+    found = rows.select("target", "expected", url_filter.resolved(F.col("target"), F.col("url")).alias("found"))
+    assert [(r.target, r.found) for r in found.collect()] == [(target, expected) for _, target, expected in cases]
+
+    pages = [
+        (1, "http://bad.com/p", ""),
+        (2, "http://free.net/p", ""),
+        (3, "http://free.net/q/r", '<link rel="canonical" href="//bad.com/p">'),
+        (4, "http://free.net/q/s", '<link rel=canonical href="r">'),
+    ]
+    judged = url_filter.judge_pages(
+        spark.createDataFrame(pages, "page_id long, url string, html string"), [url_filter.Rule("block", "bad.com/")]
+    )
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "allow", 3: "block", 4: "block"}
+
+
 def test_vector_search_finds_nine_in_ten(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 32))
