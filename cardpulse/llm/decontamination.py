@@ -46,8 +46,11 @@ class Item:
         for i, character in enumerate(text):
             self.masks[character] = self.masks.get(character, 0) | 1 << i
 
-    def best(self, stretch: str) -> tuple[int, int]:
-        """Smallest edit distance of the item to any part of ``stretch``, and where that part ends."""
+    def best(self, stretch: str, anchored: bool = False) -> tuple[int, int]:
+        """Smallest edit distance of the item to any part of ``stretch``, and where that part ends.
+
+        With ``anchored`` the part begins where ``stretch`` does.
+        """
         size = len(self.text)
         full, top = (1 << size) - 1, 1 << (size - 1)
         up, down, distance = full, 0, size
@@ -58,12 +61,19 @@ class Item:
             diagonal = (((equal & up) + up) ^ up) | equal
             rise, fall = down | ~(diagonal | up) & full, up & diagonal
             distance += bool(rise & top) - bool(fall & top)
-            rise, fall = rise << 1 & full, fall << 1 & full
+            rise, fall = (rise << 1 | anchored) & full, fall << 1 & full
             up, down = fall | ~(vertical | rise) & full, rise & vertical
             if distance < least:
                 least, end = distance, position
         return least, end
 
+    def place(self, text: str, low: int, end: int) -> tuple[int, int]:
+        """Start and end of the match that ends at ``end``, found by comparing backwards; no spaces at its ends."""
+        backwards = Item(self.text[::-1], self.budget)
+        start = end - backwards.best(text[low:end][::-1], anchored=True)[1]
+        matched = text[start:end]
+        return end - len(matched.lstrip()), start + len(matched.rstrip())
+
 
 class Matcher:
     """Looks for item texts; each different text is searched for once, for all ids that have it."""
@@ -100,7 +110,7 @@ class Matcher:
                 low = max(0, start - item.budget)
                 distance, end = item.best(text[low : start + len(item.text) + item.budget])
                 if distance <= item.budget and (number not in found or distance < found[number][0]):
-                    found[number] = (distance, max(0, low + end - len(item.text)), low + end)
+                    found[number] = (distance, *item.place(text, max(0, low - item.budget), low + end))
         for number, (distance, start, end) in found.items():
             words = text.count(" ", 0, start), text.count(" ", 0, end) + 1
             for item_id in self.ids[number]:

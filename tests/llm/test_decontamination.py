@@ -36,6 +36,15 @@ def test_finds_items_with_few_edits_and_leaves_others(spark):
     assert decontamination.benchmark_matches(documents, benchmark.limit(0)).count() == 0
 
 
+def test_the_range_of_words_fits_an_edited_match():
+    words = prose(30, 40).split()
+    matcher = decontamination.Matcher([(1, " ".join(words))], 0.2)
+    before, after = ["zz", "zzz"], ["yy", "yyy"]
+    for kept in (words, words[1:], words[:-1], words[:9] + words[10:], words[:20] + ["zz"] + words[20:]):
+        (match,) = matcher.matches(" ".join(before + kept + after))
+        assert match[2:] == (2, 2 + len(kept))
+
+
 def test_finds_every_text_of_an_item_id(spark, monkeypatch):
     one, two, three = (prose(seed, 30) for seed in (60, 61, 62))
     documents = spark.createDataFrame([(i, text) for i, text in enumerate((one, two, three))], "doc_id long, text string")
