@@ -43,20 +43,20 @@ def evidence_keys(word: str) -> list[str]:
 
 
 class Grader(dict):
-    """Grade (0: none) of a word, found from its strongest evidence and remembered."""
+    """Grade (0: none) of a word in any case, found from its strongest evidence and remembered."""
 
     def __init__(self, evidence: dict[str, int]):
         self.evidence = evidence
 
     def __missing__(self, word: str) -> int:
-        grade = max(self.evidence.get(key, 0) for key in evidence_keys(word))
+        grade = max(self.evidence.get(key, 0) for key in evidence_keys(word.lower()))
         if len(self) < 300_000:
             self[word] = grade
         return grade
 
     def stretches(self, text: str) -> np.ndarray:
         """Grades of the text's words, one row per stretch; -1 fills the last."""
-        grades = np.fromiter(map(self.__getitem__, WORD.findall(text.lower())), np.int8)
+        grades = np.fromiter(map(self.__getitem__, WORD.findall(text)), np.int8)
         padded = np.full(-(-len(grades) // STRETCH) * STRETCH, -1, np.int8)
         padded[: len(grades)] = grades
         return padded.reshape(-1, STRETCH)
@@ -161,7 +161,7 @@ def find_evidence(sample: DataFrame) -> dict[str, int]:
         for batch in batches:
             seen: tuple[Counter, Counter] = (Counter(), Counter())
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                keys = {key for word in set(WORD.findall(text.lower())) for key in evidence_keys(word)}
+                keys = {key for word in set(WORD.findall(text)) for key in evidence_keys(word.lower())}
                 seen[toxic].update(keys)
             keys = list(seen[0] | seen[1])
             yield pd.DataFrame({"key": keys, "plain": [seen[0][k] for k in keys], "toxic": [seen[1][k] for k in keys]})
@@ -256,8 +256,7 @@ def tag(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFr
                 expected, toxic = model.expected(grader, text)
                 scores.append(model.score(expected))
                 hits = set(np.flatnonzero(toxic >= threshold).tolist())
-                # Lower case may change a text's length; offsets are of the text as scored.
-                words = enumerate(WORD.finditer(text.lower())) if hits else ()
+                words = enumerate(WORD.finditer(text)) if hits else ()
                 spans.append([{"start": m.start(), "end": m.end()} for i, m in words if i in hits])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "spans": spans})
 

@@ -38,6 +38,15 @@ def test_odd_rows_and_missing_labels(spark, odd_documents):
     assert quality.quality_scores(spark.createDataFrame([], DOCUMENTS), nobody, F.lit(True)).count() == 0
 
 
+def test_spans_are_offsets_of_the_text_as_given(spark):
+    # Made-up words; the dotted capital I is longer in lower case.
+    field = toxicity.ChainField(np.array([-9.0, 0, 0, 0, 9.0]), np.zeros((2, 2)))
+    model = toxicity.ToxicityModel({"grumb": 4}, field, 1.0, 0.0)
+    text = "\u0130\u0130 calm GRUMB, calm"
+    (row,) = toxicity.tag(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).collect()
+    assert [text[s.start : s.end] for s in row.spans] == ["GRUMB"]
+
+
 def test_marginals_match_summing_over_all_paths():
     field = toxicity.ChainField(np.array([-1.0, 0.5, 1.0, 1.5, 2.0]), np.array([[0.3, -0.2], [0.1, 0.7]]))
     grades = np.array([[0, 2, 1, 0, 4]], np.int8)
