@@ -65,21 +65,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _digest(found: DataFrame, size: str) -> DataFrame:
-    """Counts and a checksum of what is left, per document."""
+def _digest(found: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of each document, among them counts and a checksum of what is left."""
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return found.select(
-        "doc_id",
-        size,
-        length.alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    digests = {
+        "n_removed": length,
+        "n_spans": F.size("removed").cast("long"),
+        "kept_sha256": F.sha2("kept", 256),
+    }
+    return found.withColumns(digests).select("doc_id", *columns)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words removed from each document because an earlier one has the same passage."""
-    return _digest(substring_dedup.remove_repeated_passages(table(spark, folder, "documents")), "n_words")
+    found = substring_dedup.remove_repeated_passages(table(spark, folder, "documents"))
+    return _digest(found, "n_words", "n_removed", "kept_sha256", "n_spans")
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +94,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes removed from each document because they occur elsewhere in a long string."""
-    return _digest(suffix_index.remove_repeated_strings(table(spark, folder, "documents")), "n_bytes")
+    found = suffix_index.remove_repeated_strings(table(spark, folder, "documents"))
+    return _digest(found, "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

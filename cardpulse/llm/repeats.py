@@ -198,11 +198,17 @@ class RepeatFinder:
         return np.cumsum(marks[:-1]) > 0
 
 
+def id_and_bytes(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the bytes of ``text``, which need not be valid UTF-8."""
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+
+
 def mark_repeats(
     docs: DataFrame, key: str, finder: RepeatFinder, finish: Callable[[pa.Table, Units, np.ndarray], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``finish`` to every batch of ``docs`` with a mark on each unit that a repeat covers.
 
+    ``docs`` must not have columns named ``_key`` or ``batch``, which are added here.
     The partitioned texts stay stored on the executors' disks until
     ``spark.catalog.clearCache()``; lost ones are rebuilt from ``docs``.
     """
@@ -210,7 +216,8 @@ def mark_repeats(
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n_batches = size // BATCH_BYTES + 1
     n_parts = min(n_batches, max(size // PARTITION_BYTES, 8 * context.defaultParallelism))
-    batch = F.pmod(F.xxhash64(key, F.octet_length("text")), F.lit(n_batches))
+    # The text has a say, so that documents without an id do not share a batch.
+    batch = F.pmod(F.xxhash64(key, "text"), F.lit(n_batches))
     texts = docs.withColumn("_key", F.col(key).cast("long")).withColumn("batch", batch)
     texts = texts.repartition(n_parts, "batch").persist(StorageLevel.DISK_ONLY)
     # Once the texts are in place, the steps below group them without a shuffle.

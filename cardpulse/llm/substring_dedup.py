@@ -55,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS, anch
         kept, removed = [], []
         for text, first, last in zip(table["text"].to_pylist(), units.bounds[:-1], units.bounds[1:]):
             gone = covered[first:last]
-            own = (text or "").encode("utf-8", "replace").split()
+            own = (text or b"").split()
             kept.append(b" ".join([word for word, out in zip(own, gone.tolist()) if not out] if gone.any() else own))
             removed.append([{"start": a, "end": b} for a, b in repeats.spans_of(gone).tolist()])
         return pa.table({
@@ -66,4 +66,4 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS, anch
         })
 
     finder = repeats.RepeatFinder(read, join_on_anchors, ordered=True)
-    return repeats.mark_repeats(docs.select("doc_id", "text"), "doc_id", finder, finish, RESULT)
+    return repeats.mark_repeats(repeats.id_and_bytes(docs), "doc_id", finder, finish, RESULT)
