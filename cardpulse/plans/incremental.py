@@ -1,37 +1,48 @@
 """Stored tables kept current by merging changes instead of rebuilding them.
 
-Each run computes the table's rows from the sources as they now are,
-compares them with the stored version by row identity, and, only when
-something changed, publishes a new version made of the stored rows that
-still hold plus the new or changed ones. The clean-transaction table is
-stored in month slices, and a new version writes only the months that
-changed; the daily user summary is small and is written whole. Versions are snapshots (see
-:mod:`cardpulse.sources.snapshots`): written to a new folder and published
-after they are complete, so a stopped run leaves the previous version
-readable and can simply be run again, and a run that finds no change
-publishes nothing.
+A stored table is kept in month slices. A run finds the months that changed,
+writes these anew and publishes a version that reuses the folders of all other
+months. Versions are snapshots (see :mod:`cardpulse.sources.snapshots`): a
+stopped run leaves the previous version readable and can simply be run again,
+and a run that finds no change publishes nothing.
+
+Where the export rows lie in Parquet files, changed months are found from the
+files that were added, replaced or removed and from the users who became or no
+longer are testers. The stored version remembers which months each file has
+rows of, so only files with rows of a changed month are read. Other sources are
+compared row by row.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardpulse import schemas
 from cardpulse.config import ReportConfig
+from cardpulse.functions import month_of
 from cardpulse.operators import transactions as txn_ops
 from cardpulse.operators.users import source_tester_ids
 from cardpulse.plans import datasets
 from cardpulse.schemas import CLEAN_TRANSACTION_DDL, TRANSACTION_IDENTITY, struct
-from cardpulse.functions import month_of
 from cardpulse.sources.snapshots import Snapshot, SnapshotStore, utc_now
-from cardpulse.sources.tables import Source
+from cardpulse.sources.tables import ParquetSource, Source
 
 CLEAN_TABLE = "clean_transactions_table"
-USER_SUMMARY_TABLE = "user_summary_table"
-SUMMARY_KEYS = ["creation_date", "channel", "consented"]
+USER_SUMMARY_TABLE = "user_summary_by_month"
+# Later than any day a user can join: the stored summary holds all days.
+END_OF_TIME = dt.date(9999, 12, 31)
+
+SLICE = "month_slice"
+UNDATED = "none"
+UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+INPUT_FILES = "path string, file string, modified timestamp, size bigint, months array<string>"
+TESTERS = "user_id bigint"
 
 
 @dataclass(frozen=True)
@@ -42,128 +53,153 @@ class MergeResult:
     published: bool
 
 
-def _same(left: DataFrame, right: DataFrame, columns) -> F.Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
+def month_slice(day: str) -> Column:
+    """The slice of a row: ``yyyy-MM``, or ``none`` without a date."""
+    return F.coalesce(F.date_format(month_of(day), "yyyy-MM"), F.lit(UNDATED))
 
 
-def clean_rows_with_identity(source: Source, config: ReportConfig) -> DataFrame:
-    """Clean transactions that keep their nine identity columns, one row per identity."""
-    merged = txn_ops.merge_copies(txn_ops.qualifying_exports(source.table("export_transactions"), config))
-    kept = txn_ops.without_testers(txn_ops.drop_feed(merged, config), source_tester_ids(source, config))
-    return kept.select(
-        *TRANSACTION_IDENTITY,
-        txn_ops.merchant_name("provider_slug", config).alias("merchant"),
-        (F.col("spend_amount").cast("double") / F.lit(float(config.minor_units))).alias("spend"),
-    )
+def in_months(day: str, months: set[str]) -> Column:
+    """Rows of these slices, as date ranges that reach the Parquet scan."""
+    conditions = [F.col(day).isNull()] if UNDATED in months else []
+    for name in sorted(months - {UNDATED}):
+        start = dt.date.fromisoformat(f"{name}-01")
+        end = (start + dt.timedelta(days=31)).replace(day=1)
+        conditions.append((F.col(day) >= F.lit(start)) & (F.col(day) < F.lit(end)))
+    return reduce(lambda a, b: a | b, conditions, F.lit(False))
 
 
-def _merge(
-    store: SnapshotStore,
-    dataset: str,
-    source_id: str,
-    as_of,
-    current: DataFrame,
-    identity: list[str],
-    compare: list[str],
-) -> MergeResult:
-    latest = store.latest(dataset, source_id, as_of)
-    if latest is None:
-        snapshot = store.write(dataset, source_id, as_of, {"rows": current})
-        return MergeResult(store.read(snapshot, "rows"), snapshot.row_counts["rows"], 0, True)
-    stored = store.read(latest, "rows").select(*current.columns)
-    # A row is unchanged when it is stored with the same identity and values.
-    removed = stored.join(current, _same(stored, current, compare), "left_anti")
-    added = current.join(stored, _same(current, stored, compare), "left_anti")
-    removed_count, added_count = removed.count(), added.count()
-    if removed_count == 0 and added_count == 0:
-        return MergeResult(stored, 0, 0, False)
-    # Renamed so the condition cannot confuse the stored table with rows derived from it.
-    gone = removed.select(*[F.col(c).alias(f"_gone_{c}") for c in identity])
-    kept = stored.join(
-        gone, reduce(lambda a, b: a & b, [stored[c].eqNullSafe(gone[f"_gone_{c}"]) for c in identity]), "left_anti"
-    )
-    merged = kept.unionByName(added)
-    snapshot = store.write(dataset, source_id, as_of, {"rows": merged})
-    return MergeResult(store.read(snapshot, "rows"), added_count, removed_count, True)
-
-
-SLICE = "month_slice"
-NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
-
-
-def clean_transactions_upsert(source: Source, config: ReportConfig, store: SnapshotStore) -> MergeResult:
-    """Bring the stored clean-transaction table in line with the current sources.
-
-    The table is stored in month slices (by transaction month). A run finds
-    the rows that appeared or disappeared by one full outer join of the
-    current rows with the stored ones on the nine identity columns; only the
-    months holding such rows are written again, and the new version reuses
-    every other month's folder from the previous one.
-    """
-    current = clean_rows_with_identity(source, config).withColumn(
-        SLICE, F.date_format(month_of("transaction_date"), "yyyy-MM")
-    )
-    table_id = f"{source.source_id}-{config.rules_id}"
-    latest = store.latest(CLEAN_TABLE, table_id, None)
-    if latest is None or not latest.files:
-        months = None
-        previous_files: dict = {}
-        added_count, removed_count = None, 0
-    else:
-        stored = store.read(latest, "rows", schema=current.drop(SLICE).schema).withColumn(
-            SLICE, F.date_format(month_of("transaction_date"), "yyyy-MM")
+@dataclass(frozen=True)
+class SlicedTable:
+    """A stored table in month slices of the column ``day``, whose rows are all different."""
+
+    store: SnapshotStore
+    dataset: str
+    table_id: str
+    day: str
+
+    def latest(self) -> Snapshot | None:
+        return self.store.latest(self.dataset, self.table_id, None)
+
+    def rows(self, version: Snapshot | None, schema, months: set[str] | None = None) -> DataFrame:
+        """Stored rows, of all months or of some."""
+        files = (version.files or {}) if version else {}
+        slices = {key.removeprefix("rows/"): path for key, path in files.items() if key.startswith("rows/")}
+        folders = [path for month, path in sorted(slices.items()) if months is None or month in months]
+        if not folders:
+            return self.store.spark.createDataFrame([], schema)
+        return self.store.spark.read.schema(schema).parquet(*folders)
+
+    def changes(self, old: DataFrame, new: DataFrame) -> dict[str, tuple[int, int]]:
+        """Rows added and removed in each month that differs."""
+        both = new.withColumn("_change", F.lit(1)).unionByName(old.withColumn("_change", F.lit(-1)))
+        changed = both.groupBy(*new.columns).agg(F.sum("_change").alias("_change")).filter("_change != 0")
+        counts = changed.groupBy(month_slice(self.day).alias(SLICE)).agg(
+            F.count_if(F.col("_change") > 0).alias("added"), F.count_if(F.col("_change") < 0).alias("removed")
         )
-        new = current.select(*TRANSACTION_IDENTITY, SLICE, F.lit(True).alias("_new"))
-        old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in TRANSACTION_IDENTITY], F.lit(True).alias("_old"))
-        same = reduce(lambda a, b: a & b, [new[c].eqNullSafe(old[f"_old_{c}"]) for c in TRANSACTION_IDENTITY])
-        changes = (
-            new.join(old, same, "full_outer")
-            .filter(F.col("_new").isNull() | F.col("_old").isNull())
-            .select(
-                F.coalesce(SLICE, F.date_format(month_of("_old_transaction_date"), "yyyy-MM")).alias(SLICE),
-                F.col("_new").isNotNull().alias("added"),
-            )
-            .checkpoint()
+        return {row[SLICE]: (row["added"], row["removed"]) for row in counts.collect()}
+
+    def replace_months(
+        self, before: Snapshot | None, current: DataFrame, months: set[str] | None, notes: dict[str, DataFrame]
+    ) -> MergeResult:
+        """Publish a version with ``current`` as the rows of ``months`` (None: all) and ``notes`` beside them."""
+        built_at = utc_now()
+        root = self.store.folder(self.dataset, self.table_id, None, built_at)
+        sliced = current.withColumn(SLICE, F.nullif(month_slice(self.day), F.lit(UNDATED)))
+        sliced.hint("rebalance", SLICE).write.partitionBy(SLICE).parquet(f"{root}/rows")
+        # As written: the sources may have changed since.
+        written = self.store.spark.read.schema(sliced.schema).parquet(f"{root}/rows")
+        found = [row[0] for row in written.select(SLICE).distinct().collect()]
+        files = {f"rows/{month or UNDATED}": f"{root}/rows/{SLICE}={month or UNDATED_FOLDER}" for month in found}
+        changes = self.changes(self.rows(before, current.schema, months), written.drop(SLICE))
+        added, removed = (sum(change[i] for change in changes.values()) for i in (0, 1))
+        for key, path in ((before.files or {}) if before and months is not None else {}).items():
+            if key.startswith("rows/") and key.removeprefix("rows/") not in months:
+                files[key] = path
+        for name, note in notes.items():
+            note.write.parquet(f"{root}/{name}")
+            files[f"{name}/all"] = f"{root}/{name}"
+        total = (before.row_counts["rows"] if before else 0) + added - removed
+        version = self.store.publish(
+            Snapshot(self.dataset, self.table_id, None, built_at, root, {"rows": total}, files)
         )
-        counts = {r.added: r.n for r in changes.groupBy("added").agg(F.count(F.lit(1)).alias("n")).collect()}
-        added_count, removed_count = counts.get(True, 0), counts.get(False, 0)
-        if added_count == 0 and removed_count == 0:
-            return MergeResult(stored.drop(SLICE), 0, 0, False)
-        # The changed months: at most one key per calendar month.
-        months = {r[0] for r in changes.select(SLICE).distinct().collect()}
-        previous_files = {k: v for k, v in latest.files.items() if _slice_of(k) not in months}
-
-    built_at = utc_now()
-    root = store.folder(CLEAN_TABLE, table_id, None, built_at)
-    rewrite = current if months is None else current.filter(_in_slices(months))
-    rewrite.hint("rebalance", SLICE).write.partitionBy(SLICE).parquet(f"{root}/rows")
-    # As written: the sources may have changed since.
-    rows = store.spark.read.schema(current.schema).parquet(f"{root}/rows")
-    written = {r[0] for r in rows.select(SLICE).distinct().collect()}
-    files = dict(previous_files)
-    for month in written:
-        folder = month if month is not None else NULL_SLICE
-        files[f"rows/{month if month is not None else 'none'}"] = f"{root}/rows/{SLICE}={folder}"
-    snapshot = Snapshot(CLEAN_TABLE, table_id, None, built_at, root, {}, files)
-    table = store.read(snapshot, "rows", schema=current.drop(SLICE).schema)
-    total = table.count()
-    snapshot = store.publish(
-        Snapshot(CLEAN_TABLE, table_id, None, built_at, root, {"rows": total}, files)
-    )
-    return MergeResult(table, total if added_count is None else added_count, removed_count, True)
+        return MergeResult(self.rows(version, current.schema), added, removed, True)
 
+    def merge(self, current: DataFrame) -> MergeResult:
+        """Compare all of ``current`` with the stored rows and replace the months that differ."""
+        before = self.latest()
+        if before is None:
+            return self.replace_months(None, current, None, {})
+        stored = self.rows(before, current.schema)
+        months = set(self.changes(stored, current))
+        if not months:
+            return MergeResult(stored, 0, 0, False)
+        return self.replace_months(before, current.filter(in_months(self.day, months)), months, {})
 
-def _slice_of(key: str) -> str | None:
-    month = key.split("/", 1)[1]
-    return None if month == "none" else month
+
+def clean_rows_with_identity(exports: DataFrame, testers: DataFrame, config: ReportConfig) -> DataFrame:
+    """Clean transactions that keep their nine identity columns, one row per identity."""
+    merged = txn_ops.merge_copies(txn_ops.drop_feed(txn_ops.qualifying_exports(exports, config), config))
+    return txn_ops.without_testers(merged, testers).select(
+        *TRANSACTION_IDENTITY,
+        txn_ops.merchant_name("provider_slug", config).alias("merchant"),
+        (F.col("spend_amount").cast("double") / F.lit(float(config.minor_units))).alias("spend"),
+    )
 
 
-def _in_slices(months: set) -> F.Column:
-    named = [m for m in months if m is not None]
-    condition = F.col(SLICE).isin(named) if named else F.lit(False)
-    if None in months:
-        condition = condition | F.col(SLICE).isNull()
-    return condition
+def clean_transactions_upsert(source: Source, config: ReportConfig, store: SnapshotStore) -> MergeResult:
+    """Bring the stored clean-transaction table in line with the current sources."""
+    table = SlicedTable(store, CLEAN_TABLE, f"{source.source_id}-{config.rules_id}", "transaction_date")
+    if isinstance(source, ParquetSource):
+        return _merge_changed_files(table, source, config)
+    exports = source.table("export_transactions")
+    return table.merge(clean_rows_with_identity(exports, source_tester_ids(source, config), config))
+
+
+def _merge_changed_files(table: SlicedTable, source: ParquetSource, config: ReportConfig) -> MergeResult:
+    spark, before = source.spark, table.latest()
+    noted = (before.files or {}) if before else {}
+    complete = {"inputs/all", "testers/all"} <= set(noted)
+
+    def note(name: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(noted[f"{name}/all"]) if complete else spark.createDataFrame([], schema)
+
+    # One row per file; what became of it since the last run.
+    identity = ["path", "file", "modified", "size"]
+    files, known = source.files("export_transactions"), note("inputs", INPUT_FILES)
+    gone = known.join(files, identity, "left_anti")
+    new_paths = [row.path for row in files.join(known, identity, "left_anti").select("path").collect()]
+    testers = source_tester_ids(source, config).select("user_id").distinct()
+    known_testers = note("testers", TESTERS)
+    moved = testers.join(known_testers, "user_id", "left_anti").union(known_testers.join(testers, "user_id", "left_anti"))
+
+    found = spark.createDataFrame([], "file string, months array<string>")
+    if new_paths:
+        rows = txn_ops.qualifying_exports(source.table_files("export_transactions", new_paths), config)
+        found = rows.groupBy("file").agg(F.collect_set(month_slice("transaction_date")).alias("months")).checkpoint()
+    changed = found.select(F.explode("months")).union(gone.select(F.explode("months")))
+    if complete and not moved.isEmpty():
+        exports = txn_ops.qualifying_exports(source.table("export_transactions"), config)
+        changed = changed.union(exports.join(moved, "user_id", "left_semi").select(month_slice("transaction_date")))
+    # At most one value per calendar month.
+    months = {row[0] for row in changed.distinct().collect()}
+
+    no_exports = spark.createDataFrame([], schemas.schema("export_transactions"))
+    schema = clean_rows_with_identity(no_exports, testers, config).schema
+    if complete and not (months or new_paths or not gone.isEmpty() or not moved.isEmpty()):
+        return MergeResult(table.rows(before, schema), 0, 0, False)
+
+    same = known.join(files, identity, "left_semi")
+    no_months = F.array().cast("array<string>")
+    added = files.join(known, identity, "left_anti").join(found, "file", "left")
+    added = added.withColumn("months", F.coalesce("months", no_months)).select(same.columns)
+    inputs = same.union(added).checkpoint()
+    wanted = F.array(*[F.lit(month) for month in sorted(months)]) if months else no_months
+    paths = [row.path for row in inputs.filter(F.arrays_overlap("months", wanted)).select("path").collect()]
+    current = spark.createDataFrame([], schema)
+    if paths:
+        exports = source.table_files("export_transactions", paths).filter(in_months("transaction_date", months))
+        current = clean_rows_with_identity(exports, testers, config)
+    return table.replace_months(before, current, months if complete else None, {"inputs": inputs, "testers": testers})
 
 
 def stored_clean_transactions(table: DataFrame) -> DataFrame:
@@ -183,12 +219,14 @@ def stored_clean_transactions(table: DataFrame) -> DataFrame:
 
 
 def user_summary_merge(source: Source, config: ReportConfig, store: SnapshotStore) -> MergeResult:
-    """Bring the stored daily user summary in line with the current sources.
+    """Bring the stored daily user summary in line with the current sources; return its days before ``as_of``.
 
-    Groups whose count changed are replaced, new groups added and vanished
-    groups deleted; days whose users, consents or apps changed later are
-    restated.
+    One stored table holds all days and serves every ``as_of``. Groups whose
+    count changed are replaced, new groups added and vanished groups deleted;
+    days whose users, consents or apps changed later are restated.
     """
-    current = datasets.user_summary(source, config)
-    table_id = f"{source.source_id}-{config.rules_id}"
-    return _merge(store, USER_SUMMARY_TABLE, table_id, config.as_of, current, SUMMARY_KEYS, current.columns)
+    # Computed once; it has a few rows per day.
+    current = datasets.user_summary(source, replace(config, as_of=END_OF_TIME)).checkpoint()
+    table = SlicedTable(store, USER_SUMMARY_TABLE, f"{source.source_id}-{config.rules_id}", "creation_date")
+    merged = table.merge(current)
+    return replace(merged, table=merged.table.filter(F.col("creation_date") < F.lit(config.as_of)))

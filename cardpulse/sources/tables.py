@@ -12,6 +12,7 @@ import hashlib
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardpulse import schemas
 
@@ -83,6 +84,23 @@ class ParquetSource:
             self._cache[name] = conform(self.spark.read.parquet(self.path(name)), name)
         return self._cache[name]
 
+    def files(self, name: str) -> DataFrame:
+        """The files of a table as they are now, without reading them.
+
+        ``path`` opens a file, ``file`` is its name in :meth:`table_files`.
+        """
+        return self.spark.read.format("binaryFile").load(self.path(name)).select(
+            "path",
+            F.col("_metadata.file_path").alias("file"),
+            F.col("modificationTime").alias("modified"),
+            F.col("length").alias("size"),
+        )
+
+    def table_files(self, name: str, paths: list[str]) -> DataFrame:
+        """Rows of some files of a table, each with its ``file``."""
+        rows = self.spark.read.parquet(*paths)
+        return conform(rows, name).select("*", F.col("_metadata.file_path").alias("file"))
+
 
 class DataFrameSource:
     """Source tables already loaded as DataFrames, checked against the declared schemas."""
