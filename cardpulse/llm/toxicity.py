@@ -3,39 +3,48 @@
 Only whole documents are labelled, so token labels are derived first: words
 and word beginnings that occur in toxic documents far more often than in
 others are evidence, and an evidence word of a toxic document is labelled
-toxic. The field has two states (plain, toxic) over stretches of words; it
-learns how far each grade of evidence is to be trusted and how toxic words
-follow each other. Forward-backward gives each word's marginal probability.
-Words over a threshold are the offending spans, and the expected number of
-toxic words of a document, calibrated on the labels, is its score.
+toxic. The field has two states (plain, toxic) over all words of a text. It
+learns how far each grade of evidence is to be trusted, alone and beside other
+evidence, and how toxic words follow each other. Forward-backward gives each
+word's marginal probability. Words over a threshold are the offending spans,
+and the expected number of toxic words of a document, calibrated on the
+labels, is its score.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.llm.frames import id_and_text, with_null_ids
+from cardpulse.llm.frames import id_and_text, stored, with_null_ids
 
 WORD = re.compile(r"\w+")
 # Word beginnings that count as evidence besides the whole word.
 PREFIXES = (4, 5, 6)
-# Words in one chain.
-STRETCH = 32
 # Grades of evidence: lower confidence bounds of the log odds ratio.
 GRADES = (2.0, 3.0, 4.0, 5.0)
 # Standard errors that the bound lies below the estimate.
 CONFIDENCE = 2.0
-# The sample that the model is fitted on, and the evidence it keeps.
+# Labelled documents of each class that the model is fitted on.
 MAX_LABELLED_PER_CLASS = 6_000
-MAX_EVIDENCE = 50_000
+# As many of them teach the few potentials of the chain.
+MAX_CHAINS_PER_CLASS = 1_000
+# A word's kind is its grade and how many of its two neighbours are evidence.
+KINDS = 3 * (len(GRADES) + 1)
+# What the emissions of each kind are drawn to where the labels say little.
+EXPECTED_EMISSION = np.repeat([-12.0, -1.0, 0.0, 1.0, 2.0], 3)
+PENALTY = 0.1
+FITTING_ROUNDS = 10
+# Texts are put through the field together until they have this many words.
+WORDS_AT_ONCE = 200_000
 
 
 def evidence_keys(word: str) -> list[str]:
@@ -54,108 +63,190 @@ class Grader(dict):
             self[word] = grade
         return grade
 
-    def stretches(self, text: str) -> np.ndarray:
-        """Grades of the text's words, one row per stretch; -1 fills the last."""
+    def kinds(self, text: str) -> np.ndarray:
+        """The kind of every word of the text."""
         grades = np.fromiter(map(self.__getitem__, WORD.findall(text)), np.int8)
-        padded = np.full(-(-len(grades) // STRETCH) * STRETCH, -1, np.int8)
-        padded[: len(grades)] = grades
-        return padded.reshape(-1, STRETCH)
+        kinds = 3 * grades
+        kinds[1:] += grades[:-1] > 0
+        kinds[:-1] += grades[1:] > 0
+        return kinds
+
+
+def portions(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """The texts in order, in lists of about ``WORDS_AT_ONCE`` words; a longer text is not cut."""
+    portion, words = [], 0
+    for text in texts:
+        portion.append(text)
+        words += len(text)
+        if words >= WORDS_AT_ONCE:
+            yield portion
+            portion, words = [], 0
+    if portion:
+        yield portion
+
+
+def messages(steps: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """``start`` carried through all steps (``2 x 2 x n``) in turn, scaled to a sum of 1 after each.
+
+    The steps are laid out in about as many rows as columns. Multiplying out
+    each row gives what enters the next one, and then all rows are walked side
+    by side. The result is that of one walk from the first step to the last.
+    """
+    n = steps.shape[2]
+    width = max(1, isqrt(n))
+    rows = -(-n // width)
+    filling = np.broadcast_to(np.eye(2)[:, :, None], (2, 2, rows * width - n))
+    columns = np.concatenate([steps, filling], axis=2).reshape(2, 2, rows, width).transpose(3, 0, 1, 2).copy()
+    whole = columns[0]
+    for column in columns[1:]:
+        whole = whole[:, :1] * column[0] + whole[:, 1:] * column[1]
+        whole /= whole.max((0, 1))
+    carried = np.empty((2, rows))
+    for row in range(rows):
+        carried[:, row] = start
+        start = start @ whole[:, :, row]
+        start = start / start.sum()
+    found = np.empty((width, 2, rows))
+    for position, column in enumerate(columns):
+        carried = carried[0] * column[0] + carried[1] * column[1]
+        carried /= carried.sum(0)
+        found[position] = carried
+    return found.transpose(1, 2, 0).reshape(2, -1)[:, :n]
 
 
 @dataclass
 class ChainField:
     """Potentials of the toxic state against the plain one.
 
-    ``emission`` by grade of evidence, ``transition`` from state to state.
+    ``emission`` by kind of word, ``transition`` from state to state.
     """
 
     emission: np.ndarray
     transition: np.ndarray
 
-    def marginals(self, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """P(toxic) of every word, and the expected uses of each transition.
+    def marginals(self, texts: list[np.ndarray]) -> np.ndarray:
+        """The probability of each pair (state before, own state) for every word of the texts in a row: ``2 x 2 x n``.
 
-        Forward and backward messages are scaled at every word. Filling (-1)
-        has no say and gets probability 0.
+        Each text is a chain of its own and begins as if after a plain word.
         """
-        n, length = grades.shape
-        real = grades >= 0
-        local = np.ones((n, length, 2))
-        local[:, :, 1] = np.where(real, np.exp(self.emission)[grades], 1)
-        step = np.exp(self.transition)
-        forward, backward = np.empty_like(local), np.ones_like(local)
-        forward[:, 0] = local[:, 0]
-        for t in range(1, length):
-            moved = np.where(real[:, t, None], forward[:, t - 1] @ step, forward[:, t - 1])
-            forward[:, t] = moved * local[:, t]
-            forward[:, t] /= forward[:, t].sum(1, keepdims=True)
-        for t in range(length - 2, -1, -1):
-            moved = np.where(real[:, t + 1, None], (backward[:, t + 1] * local[:, t + 1]) @ step.T, backward[:, t + 1])
-            backward[:, t] = moved / moved.sum(1, keepdims=True)
-        both = forward * backward
-        toxic = np.where(real, both[:, :, 1] / both.sum(2), 0)
-        pairs = forward[:, :-1, :, None] * step * (local * backward)[:, 1:, None, :]
-        pairs = pairs / pairs.sum((2, 3), keepdims=True) * real[:, 1:, None, None]
-        return toxic, pairs.sum(1)
-
-    @classmethod
-    def fit(cls, grades: np.ndarray, labels: np.ndarray, weights: np.ndarray, rounds: int = 80) -> ChainField:
-        """Climb the penalised likelihood of the labelled stretches with adaptive steps (Adam)."""
-        n_grades = len(GRADES) + 1
-        values = np.concatenate([np.linspace(-4, 1, n_grades), np.zeros(4)])
-        real = grades >= 0
-        onehot = np.stack([(grades == g) for g in range(n_grades)], axis=2)
-        before, after = labels[:, :-1], labels[:, 1:]
-        seen = np.stack([((before == i) & (after == j) & real[:, 1:]).sum(1) for i in (0, 1) for j in (0, 1)], axis=1)
-        total, mean, spread = weights.sum(), np.zeros_like(values), np.zeros_like(values)
-        for k in range(1, rounds + 1):
-            field = cls(values[:n_grades], values[n_grades:].reshape(2, 2))
-            toxic, pairs = field.marginals(grades)
-            slope = np.concatenate([
-                np.einsum("s,st,stg->g", weights, np.where(real, labels - toxic, 0), onehot),
-                weights @ (seen - pairs.reshape(-1, 4)),
-            ]) / total - 1e-4 * values
-            mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
-            values = values + 0.2 * (mean / (1 - 0.9**k)) / (np.sqrt(spread / (1 - 0.99**k)) + 1e-9)
-        return cls(values[:n_grades], values[n_grades:].reshape(2, 2))
+        kinds = np.concatenate(texts)
+        if not len(kinds):
+            return np.zeros((2, 2, 0))
+        first = first_words(texts)
+        own = np.exp(np.stack([np.zeros_like(self.emission), self.emission]))
+        steps = (np.exp(self.transition)[:, :, None] * own)[:, :, kinds]
+        # Whatever state the text before ended in, this one does not depend on it.
+        steps[1, :, first] = steps[0, :, first]
+        plain = np.array([1.0, 0.0])
+        before = np.concatenate([plain[:, None], messages(steps, plain)[:, :-1]], axis=1)
+        before[:, first] = plain[:, None]
+        after = np.ones((2, len(kinds)))
+        after[:, :-1] = messages(steps[:, :, :0:-1].transpose(1, 0, 2), np.ones(2))[:, ::-1]
+        pairs = before[:, None] * steps * after
+        return pairs / pairs.sum((0, 1))
+
+
+def first_words(texts: list[np.ndarray]) -> np.ndarray:
+    """Positions of the first words of the texts that have any, all words being in a row."""
+    lengths = np.array([len(text) for text in texts])
+    return (np.cumsum(lengths) - lengths)[lengths > 0]
+
+
+def slope_and_curvature(
+    field: ChainField, texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How the log likelihood of the word labels changes with each potential, and how these changes do.
+
+    The second is an estimate from each word by itself.
+    """
+    kinds, pairs = np.concatenate(texts), field.marginals(texts).reshape(4, -1)
+    lengths = [len(text) for text in texts]
+    weight = np.repeat(weight, lengths)
+    labels = (kinds >= 3) & (np.repeat(toxic, lengths) == 1)
+    before = np.concatenate([[False], labels])[:-1]
+    before[first_words(texts)] = False
+    seen = np.bincount(2 * before + labels, weight, 4)
+    own_toxic = np.array([0.0, 1.0, 0.0, 1.0])
+    surprise = weight * (labels - pairs[1] - pairs[3])
+    slope = np.concatenate([np.bincount(kinds, surprise, KINDS), seen - (pairs * weight).sum(1)])
+    curve = np.zeros((len(slope), len(slope)))
+    for kind in np.unique(kinds):
+        of_kind = kinds == kind
+        weighted = pairs[:, of_kind] * weight[of_kind]
+        spread = np.diag(weighted.sum(1)) - np.einsum("an,bn->ab", weighted, pairs[:, of_kind])
+        curve[KINDS:, KINDS:] += spread
+        curve[kind, KINDS:] = curve[KINDS:, kind] = spread @ own_toxic
+        curve[kind, kind] = own_toxic @ spread @ own_toxic
+    return slope, curve
+
+
+def fit_field(sample: DataFrame) -> ChainField:
+    """Climb the penalised likelihood of the word labels of ``sample`` (``toxic, weight, kinds``).
+
+    Tasks add up slopes and curvature; only these sums, of one size for any
+    sample, come back in each round.
+    """
+    expected = np.concatenate([EXPECTED_EMISSION, np.zeros(4)])
+    size, values = len(expected), expected
+    for _ in range(FITTING_ROUNDS):
+        field = ChainField(values[:KINDS], values[KINDS:].reshape(2, 2))
+
+        def add_up(batches: Iterator[pd.DataFrame], field: ChainField = field) -> Iterator[pd.DataFrame]:
+            slope, curve = np.zeros(size), np.zeros((size, size))
+            for batch in batches:
+                done = 0
+                for texts in portions(np.frombuffer(kinds, np.int8) for kinds in batch["kinds"]):
+                    rows = batch.iloc[done : done + len(texts)]
+                    more = slope_and_curvature(field, texts, rows["toxic"].to_numpy(), rows["weight"].to_numpy())
+                    slope, curve = slope + more[0], curve + more[1]
+                    done += len(texts)
+            yield pd.DataFrame({"sums": [np.concatenate([slope, curve.ravel()])]})
+
+        sums = np.sum([row["sums"] for row in sample.mapInPandas(add_up, "sums array<double>").collect()], axis=0)
+        slope, curve = sums[:size] - PENALTY * (values - expected), sums[size:].reshape(size, size)
+        # Neighbouring words vary together, which the curvature leaves out: go somewhat less far.
+        move = np.linalg.solve(1.5 * curve + PENALTY * np.eye(size), slope)
+        values = values + np.clip(move, -2, 2)
+    return ChainField(values[:KINDS], values[KINDS:].reshape(2, 2))
 
 
 @dataclass
 class ToxicityModel:
-    """What tasks need to score documents; its size is bounded by ``MAX_EVIDENCE``."""
+    """What tasks need to score documents."""
 
     evidence: dict[str, int]
     field: ChainField
     slope: float
     intercept: float
 
-    def expected(self, grader: Grader, text: str) -> tuple[float, np.ndarray]:
-        """Expected number of toxic words, and each word's marginal (empty if none is evidence)."""
-        stretches = grader.stretches(text)
-        telling = (stretches > 0).any(1)
-        if not telling.any():
-            return 0.0, np.empty(0)
-        toxic = np.zeros(stretches.shape)
-        toxic[telling] = self.field.marginals(stretches[telling])[0]
-        return float(toxic[toxic >= 0.05].sum()), toxic.ravel()
+    def score(self, expected: np.ndarray) -> np.ndarray:
+        """Chance that a document with so many expected toxic words is labelled toxic."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * np.log(expected + 0.05) + self.intercept, -30, 30)))
 
-    def score(self, expected: float) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * np.log(expected + 0.05) + self.intercept, -30, 30))))
 
+def toxic_words(field: ChainField, texts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The marginal probability of the toxic state for every word, text by text."""
+    for portion in portions(texts):
+        toxic = field.marginals(portion)[:, 1].sum(0)
+        yield from np.split(toxic, np.cumsum([len(text) for text in portion])[:-1])
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[DataFrame, dict[int, float]]:
-    """Texts of up to ``MAX_LABELLED_PER_CLASS`` documents of each class, and how many each stands for."""
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[DataFrame, dict[int, int]]:
+    """Texts of up to ``MAX_LABELLED_PER_CLASS`` documents of each class, and how many labelled ones there are."""
     known = labels.filter(usable & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     order = F.xxhash64("doc_id")
     picked = [known.filter(F.col("toxic") == c).orderBy(order).limit(MAX_LABELLED_PER_CLASS) for c in (0, 1)]
     # Two bounded sets of ids: the documents' texts stay where they are.
     sample = id_and_text(docs).join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-    return sample, {c: n / min(n, MAX_LABELLED_PER_CLASS) for c, n in totals.items()}
+    return sample, totals
 
 
 def find_evidence(sample: DataFrame) -> dict[str, int]:
-    """Grade of each word and word beginning that marks toxic documents."""
+    """Grade of each word and word beginning that marks toxic documents.
+
+    Each has to occur in three toxic documents of the sample, so the sample bounds their number.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -179,8 +270,6 @@ def find_evidence(sample: DataFrame) -> dict[str, int]:
         .filter("toxic >= 3")
         .select("key", (odds - CONFIDENCE * F.sqrt(1 / toxic + 1 / plain)).alias("bound"))
         .filter(F.col("bound") >= GRADES[0])
-        .orderBy(F.desc("bound"), "key")
-        .limit(MAX_EVIDENCE)
     )
     return {row["key"]: int(np.searchsorted(GRADES, row["bound"], "right")) for row in found.collect()}
 
@@ -192,37 +281,36 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
     row says so. Without labels of both classes every score is the share of
     toxic labels, 0 if there are none.
     """
-    sample, weight = labelled_sample(docs, labels, usable)
-    if set(weight) != {0, 1}:
-        constant = ChainField(np.zeros(len(GRADES) + 1), np.zeros((2, 2)))
-        return ToxicityModel({}, constant, 0.0, 30.0 if 1 in weight else -30.0)
+    sample, totals = labelled_sample(docs, labels, usable)
+    if set(totals) != {0, 1}:
+        constant = ChainField(np.full(KINDS, -30.0), np.zeros((2, 2)))
+        return ToxicityModel({}, constant, 0.0, 30.0 if 1 in totals else -30.0)
     evidence = find_evidence(sample)
 
-    # Only stretches with evidence are told apart; the others are all alike.
-    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         grader = Grader(evidence)
         for batch in batches:
-            rows = []
-            for toxic, text in zip(batch["toxic"], batch["text"]):
-                grades = grader.stretches(text)
-                telling = grades[(grades > 0).any(1)]
-                rows.append((toxic, telling.tobytes(), len(grades) - len(telling)))
-            yield pd.DataFrame(rows, columns=["toxic", "telling", "others"])
-
-    rows = sample.select("toxic", "text").mapInPandas(stretches, "toxic int, telling binary, others long").toPandas()
-    blocks = [np.frombuffer(b, np.int8).reshape(-1, STRETCH) for b in rows["telling"]]
-    of_doc = np.repeat(np.arange(len(rows)), [len(b) for b in blocks])
-    doc_toxic = rows["toxic"].to_numpy()
-    doc_weight = np.array([weight[t] for t in doc_toxic])
-    grades = np.concatenate([*blocks, np.zeros((1, STRETCH), np.int8)])
-    # The last stretch, all plain, stands for every stretch without evidence.
-    labelled = (grades > 0) & np.append(doc_toxic[of_doc] == 1, False)[:, None]
-    weights = np.append(doc_weight[of_doc], doc_weight @ rows["others"] + 1e-9)
-    field = ChainField.fit(grades, labelled.astype(float), weights)
-
-    toxic = field.marginals(grades)[0][:-1]
-    expected = np.bincount(of_doc, np.where(toxic >= 0.05, toxic, 0).sum(1), len(rows))
-    slope, intercept = logistic(np.log(expected + 0.05), doc_toxic, doc_weight)
+            yield pd.DataFrame({"toxic": batch["toxic"], "kinds": [grader.kinds(text).tobytes() for text in batch["text"]]})
+
+    def weight(most: int) -> Column:
+        """How many labelled documents each of at most so many of its class stands for."""
+        stands_for = {c: n / min(n, most) for c, n in totals.items()}
+        return F.when(F.col("toxic") == 1, stands_for[1]).otherwise(stands_for[0]).alias("weight")
+
+    encoded = stored(sample.select("toxic", "text").mapInPandas(encode, "toxic int, kinds binary"))
+    chains = [encoded.filter(F.col("toxic") == c).limit(MAX_CHAINS_PER_CLASS) for c in (0, 1)]
+    # Read in every round, and small: a few tasks are enough.
+    chains = stored(chains[0].unionByName(chains[1]).repartition(8))
+    field = fit_field(chains.select("*", weight(MAX_CHAINS_PER_CLASS)))
+
+    def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = (np.frombuffer(kinds, np.int8) for kinds in batch["kinds"])
+            yield batch[["toxic", "weight"]].assign(expected=[toxic.sum() for toxic in toxic_words(field, texts)])
+
+    # Three numbers for each document of the bounded sample.
+    rows = encoded.select("*", weight(MAX_LABELLED_PER_CLASS)).mapInPandas(expect, "toxic int, weight double, expected double").toPandas()
+    slope, intercept = logistic(np.log(rows["expected"] + 0.05).to_numpy(), rows["toxic"].to_numpy(), rows["weight"].to_numpy())
     return ToxicityModel(evidence, field, slope, intercept)
 
 
@@ -241,9 +329,8 @@ def logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, rounds: int = 50)
 def tag(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id, score, spans``: the document score and the offending character ranges.
 
-    Null and empty texts, and texts without any evidence, get the lowest score
-    and no spans. Whole texts are read, repeated rows are scored each, other
-    columns are left out.
+    Null and empty texts get the lowest score and no spans. Whole texts are
+    read, repeated rows are scored each, other columns are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -251,14 +338,13 @@ def tag(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFr
         model = shared.value
         grader = Grader(model.evidence)
         for batch in batches:
-            scores, spans = [], []
-            for text in batch["text"]:
-                expected, toxic = model.expected(grader, text)
-                scores.append(model.score(expected))
+            expected, spans = [], []
+            for text, toxic in zip(batch["text"], toxic_words(model.field, map(grader.kinds, batch["text"]))):
+                expected.append(toxic.sum())
                 hits = set(np.flatnonzero(toxic >= threshold).tolist())
                 words = enumerate(WORD.finditer(text)) if hits else ()
                 spans.append([{"start": m.start(), "end": m.end()} for i, m in words if i in hits])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "spans": spans})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.score(np.array(expected)), "spans": spans})
 
     schema = "doc_id long, score double, spans array<struct<start: int, end: int>>"
     return with_null_ids(id_and_text(docs).mapInPandas(score, schema))
