@@ -8,7 +8,7 @@ finds every code within the radius. Those are then ranked by the original
 vectors.
 
 The rotations and the radius are fitted on a bounded sample; every vector is
-indexed. Vectors are indexed in blocks, and each block meets every block of
+indexed. A query that finds too few codes within the radius widens it. Vectors are indexed in blocks, and each block meets every block of
 queries once.
 """
 
@@ -76,32 +76,43 @@ class BinaryCodes:
 
 
 class MultiIndex:
-    """An index of each substring of the codes of a block.
-
-    ``found[j][value]`` has a bit for every vector whose substring ``j`` is
-    within the tolerated distance of ``value``.
-    """
+    """An index of each substring of the codes of a block."""
 
     def __init__(self, codes: np.ndarray, radius: int):
         self.codes, self.radius = codes, radius
-        near = ONES <= radius // codes.shape[1]
-        self.found = [np.packbits(near[:, column], axis=1) for column in codes.T]
+        self.tables: dict[int, list[np.ndarray]] = {}
 
-    def within(self, code: np.ndarray) -> np.ndarray:
+    def found(self, tolerance: int) -> list[np.ndarray]:
+        """For each substring ``j``, a bit for every vector by ``value``: is its substring that close to ``value``?"""
+        if tolerance not in self.tables:
+            near = tolerance >= ONES
+            self.tables[tolerance] = [np.packbits(near[:, column], axis=1) for column in self.codes.T]
+        return self.tables[tolerance]
+
+    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """Positions of all codes within the radius of ``code``."""
-        hits = np.bitwise_or.reduce([table[value] for table, value in zip(self.found, code)])
+        tables = self.found(radius // self.codes.shape[1])
+        hits = np.bitwise_or.reduce([table[value] for table, value in zip(tables, code)])
         candidates = np.flatnonzero(np.unpackbits(hits, count=len(self.codes)))
         apart = np.bitwise_count(self.codes[candidates] ^ code).sum(axis=1)
-        return candidates[apart <= self.radius]
+        return candidates[apart <= radius]
+
+    def at_least(self, wanted: int, code: np.ndarray) -> np.ndarray:
+        """Positions of all codes within the fitted radius, or the first wider one that holds as many as ``wanted``."""
+        radius = self.radius
+        near = self.within(code, radius)
+        while len(near) < min(wanted, len(self.codes)):
+            radius += self.codes.shape[1]
+            near = self.within(code, radius)
+        return near
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids, queries, codes: BinaryCodes, k: int):
     """The ``k`` best of one block for each query: (query, vector, score)."""
     index = MultiIndex(codes.of(vectors), codes.radius)
     for query_id, query, code in zip(query_ids, queries, codes.of(queries, queries=True)):
-        near = index.within(code)
-        # A query far from everything is compared with the whole block.
-        near = near if len(near) > k else np.arange(len(ids))
+        # One more than the result needs, as the query itself may be among them.
+        near = index.at_least(k + 1, code)
         near = near[ids[near] != query_id]
         scores = (vectors[near] * query).sum(axis=1)
         best = np.lexsort((ids[near], -scores))[:k]
@@ -109,12 +120,14 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids, queries, codes
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` as doubles, without null, zero or non-finite vectors and rare lengths."""
+    """``vec_id`` and ``embedding`` as doubles, without null, zero or non-finite vectors; zeros fill up shorter ones."""
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = rows.filter(F.col("vec_id").isNotNull() & ~odd & F.exists("embedding", lambda x: x != 0))
-    usual = rows.agg(F.mode(F.size("embedding"))).first()[0]
-    return rows.filter(F.size("embedding") == F.lit(usual))
+    longest = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
+    missing = F.lit(longest) - F.size("embedding")
+    filled = F.concat("embedding", F.array_repeat(F.lit(0.0), missing))
+    return rows.withColumn("embedding", F.when(missing == 0, F.col("embedding")).otherwise(filled))
 
 
 def nearest_neighbours(vectors: DataFrame, asks: Column, k: int = 20) -> DataFrame:
@@ -122,9 +135,9 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, k: int = 20) -> DataFra
 
     Returns ``query_id, rank`` (from 1)``, vec_id, score``; equal scores go by
     the smaller id. A row is no neighbour of its own. Null and zero vectors,
-    those with null or non-finite components or an unusual length, and rows
-    without an id take no part; repeated ids count once. Other columns are
-    left out; an empty table gives no rows.
+    those with null or non-finite components and rows without an id take no
+    part; a shorter vector counts as if zeros followed; repeated ids count
+    once. Other columns are left out; an empty table gives no rows.
     """
     spark = vectors.sparkSession
     rows = usable_vectors(vectors)

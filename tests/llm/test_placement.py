@@ -91,6 +91,38 @@ def test_vector_search_finds_nine_in_ten(spark):
     assert (found.groupby("query_id").size() == 10).all() and hits / 600 >= 0.9
 
 
+def test_a_query_far_from_all_codes_widens_its_radius():
+    rng = np.random.default_rng(3)
+    codes = rng.integers(0, 256, (500, 4)).astype(np.uint8)
+    index = nearest.MultiIndex(codes, radius=2)
+    for code in rng.integers(0, 256, (20, 4)).astype(np.uint8):
+        apart = np.unpackbits(codes ^ code, axis=1).sum(1)
+        near = index.at_least(30, code)
+        assert len(near) >= 30 and set(near) == set(np.flatnonzero(apart <= apart[near].max()))
+    assert len(index.at_least(501, codes[0])) == 500
+
+
+def test_vector_search_takes_shorter_vectors_and_the_largest_products(spark):
+    rows = [(0, [1.0, 2.0, 3.0]), (1, [5.0]), (2, [0.0, 0.0, 1.0]), (3, [-1.0, -1.0]), (4, None), (5, [0.0]), (6, [1.0, None])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, F.col("vec_id") == 0, k=20).collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 1, 5.0), (2, 2, 3.0), (3, 3, -3.0)]
+
+
+def test_vector_search_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_VECTORS", 400)
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 20)
+    vectors = np.random.default_rng(8).normal(size=(2000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, F.col("vec_id") % 40 == 0, k=10).toPandas()
+    hits = 0
+    for query in range(0, 2000, 40):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10]) & set(found[found.query_id == query].vec_id))
+    assert (found.groupby("query_id").size() == 10).all() and hits / 500 >= 0.9
+
+
 def test_placed_documents_keep_their_columns_and_can_be_read_back(spark, odd_documents, scratch):
     odd_documents.write.parquet(f"{scratch}/documents.parquet")
     placed = queries.shard_assignment(spark, scratch)
